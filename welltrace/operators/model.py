@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltrace.columns import LABEL, PREDICTION, SENSORS
+from welltrace.operators.prepare import spread
 from welltrace.session import list_dir, path_exists
 
 # Forest settings of the production model.
@@ -46,33 +47,51 @@ def standard_scaler(input_col: str = "features_vec", output: str = "features") -
 def random_forest(label: str = LABEL, features: str = "features", num_trees: int = 120,
                   max_depth: int = 12, seed: int = 42, max_bins: int = 32,
                   impurity: str = "gini", subsampling_rate: float = 1.0,
-                  feature_subset: str = "auto", checkpoint_interval: int = 10) -> RandomForestClassifier:
-    """Multiclass forest. Labels must be integers in [0, 100)."""
+                  feature_subset: str = "auto", checkpoint_interval: int = 10,
+                  max_memory_mb: int = 1024, cache_node_ids: bool = True) -> RandomForestClassifier:
+    """Multiclass forest. Labels must be integers in [0, 100).
+
+    ``max_memory_mb`` (histogram memory per level pass) and ``cache_node_ids``
+    change speed only, never the fitted trees: a larger budget splits more
+    nodes per pass over the data, and cached node ids (checkpointed every
+    ``checkpoint_interval`` levels) save re-routing every row down each
+    tree at every level.
+    """
     return RandomForestClassifier(
         labelCol=label, featuresCol=features, predictionCol=PREDICTION,
         numTrees=num_trees, maxDepth=max_depth, seed=seed, maxBins=max_bins,
         impurity=impurity, subsamplingRate=subsampling_rate,
-        featureSubsetStrategy=feature_subset, checkpointInterval=checkpoint_interval)
+        featureSubsetStrategy=feature_subset, checkpointInterval=checkpoint_interval,
+        maxMemoryInMB=max_memory_mb, cacheNodeIds=cache_node_ids)
 
 
 def fit_classifier(train: DataFrame, features: Sequence[str] = SENSORS, label: str = LABEL,
                    **forest) -> PipelineModel:
     """Fit assembly, scaling and the forest on ``train`` only.
 
-    The input is persisted for the fit (the scaler pass and every tree
-    level read it again) and released afterwards.
+    The input is spread over at least one partition per core of the
+    session (hashing the sensor values, so no class or well lands in one
+    task), persisted for the fit (the scaler pass and every tree level read
+    it again) and released afterwards. Inputs already split further are
+    not shuffled.
     """
     params = {**FOREST_DEFAULTS, **forest}
     stages = [assemble_features(features), standard_scaler(), random_forest(label, **params)]
-    data = train.select(*features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(train.select(*features, label), features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=stages).fit(data)
     finally:
         data.unpersist()
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add ``prediction`` (a class as a double) and the score vectors."""
+def score(model: PipelineModel, df: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
+    """Add ``prediction`` (a class as a double) and the score vectors.
+
+    Every row walks every tree, so batch inputs in fewer partitions than
+    cores are spread first; streams keep their source partitioning.
+    """
+    if not df.isStreaming:
+        df = spread(df, features)
     return model.transform(df)
 
 

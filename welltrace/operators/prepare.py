@@ -72,6 +72,19 @@ def select_available(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*(F.col(f"`{c}`") for c in columns if c in present))
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least one partition per core of the session, hashing ``keys``.
+
+    For CPU-heavy steps (fitting and scoring the forest) on inputs read
+    into few partitions. Inputs already split further are left as they
+    are, so large inputs are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *(F.col(f"`{k}`") for k in keys))
+    return df
+
+
 def union_batches(frames: Iterable[DataFrame]) -> DataFrame:
     """Bag union aligned by column name; absent columns become null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

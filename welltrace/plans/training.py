@@ -101,8 +101,16 @@ def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return scored_classes(model, test).select("line_no", LABEL, PREDICTION)
 
 
+_PAIRS: dict[tuple[str, str, str], DataFrame] = {}
+
+
 def _holdout_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return pair_counts(holdout_predictions(spark, folder), LABEL, PREDICTION)
+    """Test rows per (label, prediction): scored once per session, checkpointed (tiny)."""
+    key = _cache_key(spark, folder, "holdout")
+    if key not in _PAIRS:
+        pairs = pair_counts(holdout_predictions(spark, folder), LABEL, PREDICTION)
+        _PAIRS[key] = pairs.checkpoint(eager=True)
+    return _PAIRS[key]
 
 
 def holdout_confusion_cells(spark: SparkSession, folder: str) -> DataFrame:
