@@ -42,15 +42,31 @@ def labelled_readings(df: DataFrame, features: Sequence[str] = SENSORS,
     return cast_features(checked, features, CLASS_TEXT, LABEL, keep=[key])
 
 
+def present(df: DataFrame, columns: Sequence[str]):
+    """Condition: every column is non-null, and not NaN where it is floating point.
+
+    Written as plain ``IS NOT NULL`` and ``isnan`` terms so that the null
+    checks reach the Parquet scan as pushed filters.
+    """
+    types = dict(df.dtypes)
+    cond = F.lit(True)
+    for c in columns:
+        term = F.col(f"`{c}`").isNotNull()
+        if types.get(c) in ("double", "float"):
+            term = term & ~F.isnan(F.col(f"`{c}`"))
+        cond = cond & term
+    return cond
+
+
 def clean_training(df: DataFrame, features: Sequence[str] = SENSORS,
                    label: str = LABEL) -> DataFrame:
     """Drop rows with a null or NaN sensor or label; infinity stays."""
-    return df.dropna(how="any", subset=[*features, label])
+    return df.where(present(df, [*features, label]))
 
 
 def clean_readings(df: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
     """Drop rows with a null or NaN sensor; rows lacking a label or time stay."""
-    return df.dropna(how="any", subset=list(features))
+    return df.where(present(df, features))
 
 
 def feature_array(features: Sequence[str] = SENSORS):

@@ -25,6 +25,7 @@ from welltrace.operators.metrics import (
     scores_summary,
 )
 from welltrace.operators.ordering import (
+    highest_batches,
     latest_row,
     newest_files,
     recent_rows,
@@ -210,7 +211,7 @@ def last_50_batches_class_distribution(spark: SparkSession, folder: str) -> Data
 def last_50_batches_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures over the rows of the 50 highest batch ids."""
     files = log_listing(spark, folder)
-    chosen = _last_batches(spark, folder).select(BATCH_ID).distinct()
+    chosen = highest_batches(batch_counts(files), 50)
     in_batches = files.withColumn(BATCH_ID, batch_of(F.col("path"))).join(
         F.broadcast(chosen), BATCH_ID, "left_semi").drop(BATCH_ID)
     return kpi_of(parse_log(in_batches), send_order_key())

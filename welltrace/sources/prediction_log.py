@@ -96,7 +96,7 @@ def _field(fields: Column, header: Column, name: str) -> Column:
 def _usable(header: Column, lines: Column, extra_columns: Sequence[str]) -> Column:
     allowed = F.array(*(F.lit(n) for n in (*LOG_COLUMNS, *extra_columns)))
     return (lines.isNotNull()
-            & F.forall(header, lambda h: F.array_contains(allowed, h))
+            & (F.size(F.array_except(header, allowed)) == 0)
             & F.array_contains(header, F.lit(PREDICTION)))
 
 
