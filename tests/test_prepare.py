@@ -56,3 +56,24 @@ def test_union_batches_aligns_by_name(spark):
     rows = {tuple(r) for r in union_batches([a, b]).collect()}
     assert rows == {(1, 2, None), (None, 3, 4)}
     assert not any(isinstance(v, float) and math.isnan(v) for r in rows for v in r if v is not None)
+
+
+def test_labelled_csv_reads_with_table_names(spark, scratch):
+    from welltrace.sources.tables import read_labelled_csv
+    path = f"{scratch}/labelled.csv"
+    # Made-up labelled readings with the file's upper-case sensor names.
+    with open(path, "w") as out:
+        out.write("P-TPT,T-TPT,P-MON-CKP,T-JUS-CKP,P-JUS-CKGL,classe,extra\n")
+        out.write("1.0,2.0,3.0,4.0,5.0, 3,x\n")
+        out.write("NaN,2.0,3.0,4.0,5.0,NA,y\n")
+    df = read_labelled_csv(spark, path)
+    assert df.columns == ["p_tpt", "t_tpt", "p_mon_ckp", "t_jus_ckp", "p_jus_ckgl", "classe", "extra"]
+    typed = cast_features(df).collect()
+    assert typed[0].label == 3 and typed[0].p_tpt == 1.0
+    assert math.isnan(typed[1].p_tpt) and typed[1].label is None
+    assert clean_training(cast_features(df)).count() == 1
+
+
+def test_row_count(spark):
+    from welltrace.operators.metrics import row_count
+    assert row_count(spark.range(7)).first().rows == 7

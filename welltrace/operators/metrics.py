@@ -22,6 +22,11 @@ def pair_counts(df: DataFrame, actual: str, predicted: str, by: Sequence[str] =
     return df.groupBy(*by, actual, predicted).agg(F.count(F.lit(1)).alias(n))
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num / den)
 

@@ -23,3 +23,21 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str |
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def table_names(df: DataFrame) -> DataFrame:
+    """Column names as the tables hold them: lower case, hyphens as underscores.
+
+    A labelled CSV headed ``P-TPT,T-TPT,...,classe`` reads as
+    ``p_tpt, t_tpt, ..., classe``, the names every job expects.
+    """
+    return df.toDF(*(c.strip().lower().replace("-", "_") for c in df.columns))
+
+
+def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A labelled readings CSV with table column names, every column as text.
+
+    Reading as text leaves typing to ``cast_features``, which turns bad
+    values into nulls instead of failing the read.
+    """
+    return table_names(spark.read.option("header", True).option("inferSchema", False).csv(path))
