@@ -1,7 +1,6 @@
 import hashlib
 import math
 
-from pyspark.sql import functions as F
 
 from welltrace.operators.sampling import keyed_split, random_split, resample_fraction, resample_keyed
 

@@ -84,14 +84,12 @@ def fit_classifier(train: DataFrame, features: Sequence[str] = SENSORS, label: s
         data.unpersist()
 
 
-def score(model: PipelineModel, df: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:
+def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``prediction`` (a class as a double) and the score vectors.
 
-    Every row walks every tree, so batch inputs in fewer partitions than
-    cores are spread first; streams keep their source partitioning.
+    Every row walks every tree; for inputs read into few partitions, pass
+    them through ``prepare.spread`` first so that all cores score.
     """
-    if not df.isStreaming:
-        df = spread(df, features)
     return model.transform(df)
 
 
