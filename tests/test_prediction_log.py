@@ -3,7 +3,7 @@ import math
 import os
 
 from welltrace.sources.prediction_log import FILE_SCHEMA, log_file_report, parse_log
-from tests.reference_parsers import is_log_file, parse_file
+from tests.python_parsers import is_log_file, parse_file
 
 ROOT = "file:/srv/telemetry/predictions"
 GOOD = ("timestamp_envio,P-TPT,T-TPT,P-MON-CKP,T-JUS-CKP,P-JUS-CKGL,prediction,classe_real\n"
@@ -57,7 +57,7 @@ def _expected(listing, keep=False):
     return rows, usable
 
 
-def test_parse_log_matches_reference_parser(spark):
+def test_parse_log_matches_python_parser(spark):
     files = _files(spark)
     expected, _ = _expected(files.collect())
     got = [r.asDict() for r in parse_log(files).collect()]
@@ -83,7 +83,7 @@ def test_report_lists_log_files_only_with_row_counts(spark):
     assert sum(n for _, n in report.values()) == parse_log(files).count()
 
 
-def test_parse_log_on_listed_log_matches_reference(spark, small):
+def test_parse_log_on_listed_log_matches_python_parser(spark, small):
     files = spark.read.parquet(os.path.join(small, "prediction_files.parquet"))
     expected, usable = _expected(files.collect())
     got = [r.asDict() for r in parse_log(files).collect()]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""SQL statements (DuckDB dialect) of what several jobs return, used to test them.
 
 Each ``<job>.sql`` file is a SELECT over the input tables registered as
 views under their own names. Files about the prediction log build on the
@@ -35,7 +35,7 @@ def statement(name: str) -> str:
 
 
 def names() -> list[str]:
-    """Jobs that have reference SQL."""
+    """Jobs that have an SQL statement."""
     found = []
     for entry in resources.files(__name__).iterdir():
         stem = entry.name[:-4] if entry.name.endswith(".sql") else None
