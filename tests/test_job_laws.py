@@ -79,3 +79,60 @@ def test_replayed_messages_score_like_the_batch(spark, small):
     via_messages = messages.score_replayed_messages(spark, small)
     assert batch.count() == via_messages.count()
     assert batch.exceptAll(via_messages).count() == 0
+
+
+def test_train_classifier_reports_a_complete_split_and_held_out_accuracy(spark, small):
+    report = training.train_classifier(spark, small).first()
+    assert report.clean_rows == readings.clean_training_rows(spark, small).count()
+    assert report.train_rows + report.test_rows == report.clean_rows
+    assert abs(report.train_rows / report.clean_rows - 0.8) < 0.06
+    assert 0.9 <= report.accuracy <= 1.0 and 0.9 <= report.weighted_f1 <= 1.0
+
+
+def test_replay_to_topic_values_decode_to_table_rows(spark, small):
+    import json
+    import math
+    published = messages.replay_to_topic(spark, small, n=300).collect()
+    assert len(published) == 300
+    replay = spark.read.parquet(os.path.join(small, "replay_readings.parquet")).collect()
+    from tests.python_parsers import to_code
+
+    def key(values):
+        return tuple("nan" if v is None or (isinstance(v, float) and math.isnan(v)) else v for v in values)
+
+    rows = {key([r.p_tpt, r.t_tpt, r.p_mon_ckp, r.t_jus_ckp, r.p_jus_ckgl, to_code(r.classe)]) for r in replay}
+    wire = ["P-TPT", "T-TPT", "P-MON-CKP", "T-JUS-CKP", "P-JUS-CKGL"]
+    for row in published:
+        obj = json.loads(row.value)
+        assert set(obj) == {*wire, "classe_real", "timestamp_envio"}
+        values = [float(obj[w]) if isinstance(obj[w], str) else obj[w] for w in wire]
+        assert key(values + [obj["classe_real"]]) in rows
+
+
+def test_resample_fraction_job_size(spark, folder):
+    import math
+    total = spark.read.parquet(os.path.join(folder, "replay_readings.parquet")).count()
+    size = messages.resample_replay_fraction(spark, folder).count()
+    assert abs(size - 0.5 * total) <= 4 * math.sqrt(0.5 * total) + 2
+
+
+def test_wide_matrix_matches_cells(spark, folder):
+    wide = {r["classe_real"]: r.asDict() for r in monitoring.confusion_matrix_wide(spark, folder).collect()}
+    for cell in monitoring.confusion_cells(spark, folder).collect():
+        assert wide[cell.classe_real][f"predicted_{cell.prediction}"] == cell.n
+
+
+def test_monitor_refresh_sections_agree_with_the_jobs(spark, folder):
+    import json
+    view = monitoring.monitor_refresh(spark, folder).collect()
+    sections = {}
+    for row in view:
+        sections.setdefault(row.section, []).append(json.loads(row.payload))
+    kpi = monitoring.kpi_summary(spark, folder).first()
+    assert sections["kpi"][0]["events"] == kpi.events
+    assert len(sections["recent_rows"]) == monitoring.recent_predictions(spark, folder).count()
+    assert len(sections["sensor_series"]) == monitoring.sensor_series(spark, folder).count()
+    cells = monitoring.confusion_cells(spark, folder).count()
+    assert len(sections.get("confusion_cells", [])) == cells
+    dist = {d["prediction"]: d["n"] for d in sections["class_distribution"]}
+    assert dist == {r.prediction: r.n for r in monitoring.predicted_class_distribution(spark, folder).collect()}

@@ -90,3 +90,12 @@ def test_parse_log_on_listed_log_matches_python_parser(spark, small):
     assert sorted(map(_key, got)) == sorted(map(_key, expected))
     report = {r.path: (r.usable, r.rows) for r in log_file_report(files).collect()}
     assert report == usable
+
+
+def test_counting_and_collecting_agree_and_empty_listing_gives_typed_empty_frame(spark):
+    files = _files(spark)
+    rows = parse_log(files)
+    assert rows.count() == len(rows.collect())
+    empty = parse_log(spark.createDataFrame([], FILE_SCHEMA))
+    assert empty.count() == 0
+    assert dict(empty.dtypes)["sent_at"] == "timestamp_ntz" and dict(empty.dtypes)["prediction"] == "int"
