@@ -70,14 +70,14 @@ def fit_classifier(train: DataFrame, features: Sequence[str] = SENSORS, label: s
     """Fit assembly, scaling and the forest on ``train`` only.
 
     The input is spread over at least one partition per core of the
-    session (hashing the sensor values, so no class or well lands in one
-    task), persisted for the fit (the scaler pass and every tree level read
+    session (round-robin, so no class, well or group of copies lands in
+    one task), persisted for the fit (the scaler pass and every tree level read
     it again) and released afterwards. Inputs already split further are
     not shuffled.
     """
     params = {**FOREST_DEFAULTS, **forest}
     stages = [assemble_features(features), standard_scaler(), random_forest(label, **params)]
-    data = spread(train.select(*features, label), features).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(train.select(*features, label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=stages).fit(data)
     finally:

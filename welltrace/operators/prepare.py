@@ -88,16 +88,19 @@ def select_available(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*(F.col(f"`{c}`") for c in columns if c in present))
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least one partition per core of the session, hashing ``keys``.
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core of the session, rows dealt round-robin.
 
     For CPU-heavy steps (fitting and scoring the forest) on inputs read
-    into few partitions. Inputs already split further are left as they
-    are, so large inputs are never shuffled for this.
+    into few partitions. Round-robin keeps every task equally loaded even
+    when many rows are identical copies, and Spark sorts each input
+    partition first so the deal is the same on recomputation. Inputs
+    already split further are left as they are, so large inputs are never
+    shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *(F.col(f"`{k}`") for k in keys))
+        return df.repartition(cores)
     return df
 
 

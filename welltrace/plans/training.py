@@ -73,7 +73,7 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     try:
         model = fit_classifier(split.where("is_train"))
         save_model(model, classifier_path(spark, folder))
-        pairs = pair_counts(scored_classes(model, spread(split, SENSORS)), LABEL, PREDICTION,
+        pairs = pair_counts(scored_classes(model, spread(split)), LABEL, PREDICTION,
                             by=["is_train"])
         pairs = pairs.checkpoint(eager=True)
     finally:
@@ -99,7 +99,7 @@ def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every keyed test row with its label and the hold-out model's prediction."""
     model = holdout_model(spark, folder)
     test = keyed_training_split(spark, folder).where(~F.col("is_train"))
-    return scored_classes(model, spread(test, SENSORS)).select("line_no", LABEL, PREDICTION)
+    return scored_classes(model, spread(test)).select("line_no", LABEL, PREDICTION)
 
 
 _PAIRS: dict[tuple[str, str, str], DataFrame] = {}
@@ -140,7 +140,7 @@ def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "model-round-trip")
     version = save_model(model, path)
     reloaded = PipelineModel.load(version)
-    test = spread(keyed_training_split(spark, folder).where(~F.col("is_train")), SENSORS)
+    test = spread(keyed_training_split(spark, folder).where(~F.col("is_train")))
     first = scored_classes(model, test).withColumnRenamed(PREDICTION, "prediction_fitted")
     second = scored_classes(reloaded, first).withColumnRenamed(PREDICTION, "prediction_loaded")
     return second.select("line_no", "prediction_fitted", "prediction_loaded")
@@ -155,6 +155,6 @@ def replay_rows(spark: SparkSession, folder: str) -> DataFrame:
 def batch_score_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Score the clean replay rows in batch with the saved production model."""
     model = saved_classifier(spark, folder)
-    clean = spread(clean_readings(replay_rows(spark, folder)), SENSORS)
+    clean = spread(clean_readings(replay_rows(spark, folder)))
     scored = scored_classes(model, clean, as_int=False)
     return scored.select("line_no", *SENSORS, PREDICTION, TRUE_CLASS)
