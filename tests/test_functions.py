@@ -54,6 +54,7 @@ def _decode(spark, texts, schema):
 def test_decode_edge_cases(spark):
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("a-b", T.DoubleType()), T.StructField("y", T.IntegerType())])
+    # Made-up messages, deliberately malformed in different ways.
     texts = ['{"a-b":1.5,"y":3}', '{"a-b":NaN,"y":3}', '{"a-b":"NaN","y":3}', '{"a-b":Infinity,"y":3}',
              '{"a-b":"1.5","y":3}', '{"a-b":1,"y":3.0}', '{"a-b":1}', '{"a-b":1,"y":2,"z":9}',
              '{"A-B":1,"y":2}', '{"a-b":1,', 'junk', '', None, '[]', 'null', '{"a-b":1,"y":"3"}']
@@ -70,6 +71,7 @@ def test_decode_edge_cases(spark):
 
 
 def test_decode_rejects_invalid_utf8(spark):
+    # Made-up message bytes; the first is deliberately not valid UTF-8.
     df = spark.createDataFrame([(bytearray(b'{"P-TPT":1.0,"site":"\xff"}'),), (bytearray(b'{"P-TPT":1.0}'),)], "v binary")
     got = [r["m"] for r in df.select(decode_value(F.col("v")).alias("m")).collect()]
     assert got[0] is None
@@ -77,6 +79,7 @@ def test_decode_rejects_invalid_utf8(spark):
 
 
 def test_encode_then_decode_gives_values_back(spark):
+    # Made-up readings.
     rows = [(1.5, float("nan"), float("inf"), None, -0.0, 3, "2026-03-01 10:00:00"),
             (None, None, None, None, None, None, None)]
     df = spark.createDataFrame(rows, "`P-TPT` double, `T-TPT` double, `P-MON-CKP` double, "

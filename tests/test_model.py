@@ -17,6 +17,7 @@ SMALL_FOREST = {"num_trees": 5, "max_depth": 4}
 
 
 def _separable(spark, n=300):
+    # Made-up readings whose classes a small forest separates exactly.
     rows = [(i, float(i % 3) * 10 + (i % 7) * 0.1, float(i % 3), 1.0, 2.0, float(i), i % 3) for i in range(n)]
     return spark.createDataFrame(rows, "line_no long, p_tpt double, t_tpt double, p_mon_ckp double, "
                                        "t_jus_ckp double, p_jus_ckgl double, label int")
