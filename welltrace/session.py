@@ -64,3 +64,10 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a Hadoop glob pattern matches at least one path."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(jpath)
+    return found is not None and len(found) > 0
