@@ -64,29 +64,30 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on a seeded random 80% of the clean rows, save, and evaluate on the rest.
 
     One row: clean_rows, train_rows, test_rows, accuracy and weighted_f1
-    on the test rows. All clean rows are scored in one pass and reduced to
-    counts per (is_train, label, prediction); the report is two small
-    aggregates of that table, unioned, so no join is needed.
+    on the test rows. The split is persisted for the fit; the test rows
+    are scored once and reduced to counts per (label, prediction), and the
+    split sizes are counted without scoring. The report is one aggregate
+    over the union of those two small tables, so no join is needed.
     """
     clean = clean_labelled(spark, folder)
     split = random_split(clean, 0.8, 42).persist()
     try:
         model = fit_classifier(split.where("is_train"))
         save_model(model, classifier_path(spark, folder))
-        pairs = pair_counts(scored_classes(model, spread(split)), LABEL, PREDICTION,
-                            by=["is_train"])
-        pairs = pairs.checkpoint(eager=True)
+        test = spread(split.where(~F.col("is_train")))
+        pairs = pair_counts(scored_classes(model, test), LABEL, PREDICTION).checkpoint(eager=True)
+        sizes = split.groupBy("is_train").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     finally:
         split.unpersist()
-    test = class_scores(pairs.where(~F.col("is_train")), LABEL, PREDICTION)
+    scores = class_scores(pairs, LABEL, PREDICTION)
     zero = F.lit(0).cast("bigint")
-    parts = test.select("support", "tp", "f1", zero.alias("clean"), zero.alias("train")).unionByName(
-        pairs.select(zero.alias("support"), zero.alias("tp"), F.lit(0.0).alias("f1"),
+    parts = scores.select("support", "tp", "f1", zero.alias("clean"), zero.alias("train")).unionByName(
+        sizes.select(zero.alias("support"), zero.alias("tp"), F.lit(0.0).alias("f1"),
                      F.col("n").alias("clean"),
                      F.when(F.col("is_train"), F.col("n")).otherwise(0).alias("train")))
     report = parts.agg(
-        F.sum("clean").cast("bigint").alias("clean_rows"),
-        F.sum("train").cast("bigint").alias("train_rows"),
+        F.coalesce(F.sum("clean"), F.lit(0)).cast("bigint").alias("clean_rows"),
+        F.coalesce(F.sum("train"), F.lit(0)).cast("bigint").alias("train_rows"),
         F.when(F.sum("support") > 0, F.sum("tp") / F.sum("support")).alias("accuracy"),
         F.when(F.sum("support") > 0, F.sum(F.col("support") * F.col("f1")) / F.sum("support"))
         .alias("weighted_f1"))
