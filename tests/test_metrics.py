@@ -104,3 +104,9 @@ def test_kpi_summary_of_nothing(spark):
     empty = spark.createDataFrame([], "path string, line_no int, sent_at timestamp_ntz, prediction int, classe_real int")
     kpi = kpi_summary(empty, send_order_key()).first()
     assert (kpi.last_prediction, kpi.events, kpi.accuracy, kpi.accuracy_text) == (None, 0, None, "N/A")
+
+
+def test_diagonal_over_total_is_accuracy(rows):
+    cells = confusion_cells(pair_counts(rows, "actual", "predicted"), "actual", "predicted").collect()
+    diagonal = sum(c.n for c in cells if c.actual == c.predicted)
+    assert diagonal / sum(c.n for c in cells) == accuracy(rows, "actual", "predicted").first().accuracy
