@@ -38,3 +38,9 @@ def test_resample_fraction_size_and_membership(spark):
     size = sample.count()
     assert abs(size - 0.5 * n) <= 4 * math.sqrt(0.5 * n) + 2
     assert sample.join(df, "id", "left_anti").count() == 0
+
+
+def test_resample_keyed_of_nothing_is_empty(spark):
+    df = spark.createDataFrame([], "line_no long, v double")
+    out = resample_keyed(spark, df, 10, ["line_no"])
+    assert out.columns == ["draw_no", "line_no", "v"] and out.count() == 0

@@ -51,7 +51,8 @@ def resample_keyed(spark: SparkSession, df: DataFrame, n: int, order: Sequence[s
     numbered = with_positions(df, [F.col(c).asc() for c in order], "_row", start=0)
     total = numbered.count()
     if total == 0:
-        return numbered.drop("_row").withColumn("draw_no", F.lit(None).cast("bigint")).limit(0)
+        empty = numbered.drop("_row").limit(0)
+        return empty.select(F.lit(None).cast("bigint").alias("draw_no"), *empty.columns)
     draws = spark.range(n).select(
         F.col("id").alias("draw_no"),
         (keyed_hash(F.col("id"), seed) % F.lit(total)).alias("_row"))
