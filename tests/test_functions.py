@@ -92,3 +92,23 @@ def test_encode_then_decode_gives_values_back(spark):
         assert first["T-JUS-CKP"] is None and first["classe_real"] == 3
         assert first["timestamp_envio"] == "2026-03-01 10:00:00"
         assert all(v is None for v in dec[1])
+
+
+def test_message_columns_null_what_the_message_rules_reject(spark):
+    from welltrace.functions import message_columns
+    # Made-up messages with spellings the message rules do not allow.
+    texts = ['{"P-TPT":"-INF","T-TPT":"+Infinity","P-MON-CKP":"Infinity","T-JUS-CKP":-Infinity,"P-JUS-CKGL":"NaN",'
+             '"classe_real":2,"timestamp_envio":5}',
+             '{"P-TPT":1.0,"timestamp_envio":"5"}',
+             '{"P-TPT":1.0,"timestamp_envio":true}',
+             '{"P-TPT":1.0,"timestamp_envio":{"a":1}}',
+             '{"P-TPT":1.0,"timestamp_envio":"2026-03-01 10:00:00","note":"\\"P-TPT\\": \\"-INF\\""}']
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select(*message_columns(F.col("v"))).collect()
+    first = rows[0]
+    assert first["P-TPT"] is None and first["T-TPT"] is None
+    assert first["P-MON-CKP"] == math.inf and first["T-JUS-CKP"] == -math.inf
+    assert math.isnan(first["P-JUS-CKGL"]) and first["classe_real"] == 2
+    assert first["timestamp_envio"] is None
+    assert [r["timestamp_envio"] for r in rows[1:]] == ["5", None, None, "2026-03-01 10:00:00"]
+    assert rows[4]["P-TPT"] == 1.0

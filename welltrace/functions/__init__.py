@@ -5,6 +5,7 @@ from welltrace.functions.messages import (
     MESSAGE_FIELDS,
     decode_value,
     encode_value,
+    message_columns,
     message_schema,
 )
 from welltrace.functions.times import parse_send_time, send_time_text
@@ -17,6 +18,7 @@ __all__ = [
     "encode_value",
     "keyed_bucket",
     "keyed_hash",
+    "message_columns",
     "message_schema",
     "parse_send_time",
     "percent_label",

@@ -40,6 +40,38 @@ def decode_value(value: Column, schema: T.StructType | None = None) -> Column:
     return F.from_json(text, schema, _JSON_READ)
 
 
+# Quoted spellings of infinity that Spark's JSON reader accepts but a message must not carry;
+# only "NaN" and "Infinity" may be quoted.
+_SIGNED_INFINITY = r'"\s*:\s*"(\+INF|\+Infinity|-INF|-Infinity)"'
+# Text Spark gives a string field when the JSON value was a number, boolean, object or array.
+_NOT_A_STRING = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
+
+
+def message_columns(value: Column, extra: Sequence[tuple[str, T.DataType]] = ()) -> list[Column]:
+    """The message fields of a raw value as separate columns, named as on the wire.
+
+    Follows ``decode_value``, then nulls two things Spark's reader lets
+    through: a sensor written as a quoted signed or ``INF`` infinity, and
+    a send time that is not a JSON string. Both checks look at the raw
+    text only for the rare values that could need them.
+    """
+    schema = message_schema(extra)
+    text = F.when(F.is_valid_utf8(value), value.cast("string"))
+    msg = F.from_json(text, schema, _JSON_READ)
+    cols = []
+    for s in SENSORS:
+        wire = WIRE_NAME[s]
+        x = msg[wire]
+        quoted = text.rlike('"' + wire + _SIGNED_INFINITY)
+        cols.append(F.when((F.abs(x) == F.lit(float("inf"))) & quoted, F.lit(None)).otherwise(x).alias(wire))
+    cols.append(msg[TRUE_CLASS].alias(TRUE_CLASS))
+    sent = msg[SEND_TIME]
+    quoted_time = text.rlike('"' + SEND_TIME + r'"\s*:\s*"')
+    cols.append(F.when(sent.rlike(_NOT_A_STRING) & ~quoted_time, F.lit(None)).otherwise(sent).alias(SEND_TIME))
+    cols.extend(msg[name].alias(name) for name, _ in extra)
+    return cols
+
+
 def encode_value(fields: Sequence[Column], keep_nulls: bool = False) -> Column:
     """Encode named columns as one JSON object string.
 
