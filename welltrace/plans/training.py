@@ -9,6 +9,8 @@ input folder and shared by the jobs that need it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from welltrace.columns import CLASS_TEXT, LABEL, PREDICTION, SENSORS, TRUE_CLASS
 from welltrace.operators.metrics import class_scores, confusion_cells, pair_counts, scores_summary
 from welltrace.operators.model import (
+    FOREST_DEFAULTS,
     fit_classifier,
     load_model,
     model_versions,
@@ -35,9 +38,19 @@ def _cache_key(spark: SparkSession, folder: str, kind: str) -> tuple[str, str, s
     return (spark.sparkContext.applicationId, folder.rstrip("/"), kind)
 
 
+def model_spec() -> str:
+    """A short fingerprint of what the production model is: sensors, label and forest settings.
+
+    Part of the model path, so a model saved under another specification
+    is never loaded in its place.
+    """
+    spec = f"{','.join(SENSORS)}|{LABEL}|{sorted(FOREST_DEFAULTS.items())}|0.8/42"
+    return hashlib.sha1(spec.encode()).hexdigest()[:10]
+
+
 def classifier_path(spark: SparkSession, folder: str) -> str:
     """Where the production model for an input folder is saved."""
-    return f"{shared_dir(spark)}/models/{inputs_key(folder)}/classifier"
+    return f"{shared_dir(spark)}/models/{inputs_key(folder)}/classifier-{model_spec()}"
 
 
 def holdout_model(spark: SparkSession, folder: str) -> PipelineModel:
