@@ -47,8 +47,12 @@ _SIGNED_INFINITY = r'"\s*:\s*"(\+INF|\+Infinity|-INF|-Infinity)"'
 _NOT_A_STRING = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
 
 
-def message_columns(value: Column, extra: Sequence[tuple[str, T.DataType]] = ()) -> list[Column]:
-    """The message fields of a raw value as separate columns, named as on the wire.
+def message_columns(value: Column, extra: Sequence[tuple[str, T.DataType]] = (),
+                    table_names: bool = False) -> list[Column]:
+    """The message fields of a raw value as separate columns.
+
+    Sensors are named as on the wire, or as in the readings tables with
+    ``table_names``; ``extra`` fields follow the seven message fields.
 
     Follows ``decode_value``, then nulls two things Spark's reader lets
     through: a sensor written as a quoted signed or ``INF`` infinity, and
@@ -63,7 +67,8 @@ def message_columns(value: Column, extra: Sequence[tuple[str, T.DataType]] = ())
         wire = WIRE_NAME[s]
         x = msg[wire]
         quoted = text.rlike('"' + wire + _SIGNED_INFINITY)
-        cols.append(F.when((F.abs(x) == F.lit(float("inf"))) & quoted, F.lit(None)).otherwise(x).alias(wire))
+        name = s if table_names else wire
+        cols.append(F.when((F.abs(x) == F.lit(float("inf"))) & quoted, F.lit(None)).otherwise(x).alias(name))
     cols.append(msg[TRUE_CLASS].alias(TRUE_CLASS))
     sent = msg[SEND_TIME]
     quoted_time = text.rlike('"' + SEND_TIME + r'"\s*:\s*"')
