@@ -68,6 +68,13 @@ def scores_summary(scores: DataFrame) -> DataFrame:
         _ratio(F.sum(F.col("support") * F.col("f1")), F.sum("support")).alias("weighted_f1"))
 
 
+def weighted_f1(df: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """One row over the labelled rows: labelled and support-weighted F1 (null when none)."""
+    labelled = df.where(F.col(actual).isNotNull())
+    summary = scores_summary(class_scores(pair_counts(labelled, actual, predicted), actual, predicted))
+    return summary.select(F.col("rows").alias("labelled"), "weighted_f1")
+
+
 def accuracy_counts(df: DataFrame, actual: str, predicted: str, n: str | None = None) -> list[Column]:
     """Aggregates events, labelled, correct and accuracy over rows or a count table."""
     weight = F.col(n) if n else F.lit(1)

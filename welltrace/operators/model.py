@@ -44,6 +44,26 @@ def standard_scaler(input_col: str = "features_vec", output: str = "features") -
     return StandardScaler(inputCol=input_col, outputCol=output, withMean=True, withStd=True)
 
 
+def standardize(df: DataFrame, features: Sequence[str] = SENSORS, fit_on: DataFrame | None = None,
+                output: str = "scaled") -> DataFrame:
+    """Add ``output``: each feature as (x - mean) / sample stddev, 0 for a constant feature.
+
+    The statistics come from ``fit_on`` (default: ``df`` itself), one small
+    aggregate brought to the driver as a fitted scaler holds it.
+    """
+    fit_on = df if fit_on is None else fit_on
+    fitted = fit_on.agg(*(F.avg(f).alias(f"m{i}") for i, f in enumerate(features)),
+                        *(F.stddev_samp(f).alias(f"s{i}") for i, f in enumerate(features))).first()
+    scaled = []
+    for i, f in enumerate(features):
+        mean, std = fitted[f"m{i}"], fitted[f"s{i}"]
+        if std is None or std == 0:
+            scaled.append(F.lit(0.0))
+        else:
+            scaled.append((F.col(f) - F.lit(mean)) / F.lit(std))
+    return df.withColumn(output, F.array(*scaled))
+
+
 def random_forest(label: str = LABEL, features: str = "features", num_trees: int = 120,
                   max_depth: int = 12, seed: int = 42, max_bins: int = 32,
                   impurity: str = "gini", subsampling_rate: float = 1.0,

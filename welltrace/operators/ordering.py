@@ -34,6 +34,11 @@ def send_order_key(time: str = SENT_AT, ties: Sequence[str] = ("path", "line_no"
     return F.struct(F.col(time).isNull(), F.col(time), *(F.col(t) for t in ties))
 
 
+def chronological(df: DataFrame, time: str = SENT_AT, ties: Sequence[str] = ("path", "line_no")) -> DataFrame:
+    """Rows in send order: time ascending, invalid (null) times last, then the tie-breaks."""
+    return df.orderBy(*send_order(time, ties))
+
+
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
                    start: int = 1) -> DataFrame:
     """Add dense positions ``start, start+1, ...`` in the given total order.

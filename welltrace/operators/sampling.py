@@ -34,6 +34,27 @@ def random_split(df: DataFrame, train_weight: float = 0.8, seed: int = 42) -> Da
     return df.withColumn("is_train", F.rand(seed) < F.lit(train_weight))
 
 
+def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 42,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Disjoint, complete (train, test) parts: keyed by ``key`` when given, else seeded at random.
+
+    The keyed split puts buckets below ``weights[0]`` (in percent) into
+    training; the random one draws each row into training with
+    probability ``weights[0] / sum(weights)``.
+    """
+    share = weights[0] / sum(weights)
+    if key is not None:
+        flagged = keyed_split(df, key, seed, round(share * 100))
+    else:
+        flagged = random_split(df, share, seed)
+    return flagged.where(F.col("is_train")), flagged.where(~F.col("is_train"))
+
+
+def resample(df: DataFrame, n: int, seed: int = 42, key: str = "line_no") -> DataFrame:
+    """``n`` keyed draws with replacement, rows numbered in ``key`` order."""
+    return resample_keyed(df.sparkSession, df, n, [key], seed)
+
+
 def resample_fraction(df: DataFrame, fraction: float = 0.5, seed: int = 42) -> DataFrame:
     """Poisson sampling with replacement: each row appears k times, E[k] = fraction."""
     return df.sample(withReplacement=True, fraction=fraction, seed=seed)

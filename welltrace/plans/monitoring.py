@@ -17,12 +17,11 @@ from welltrace.operators.metrics import (
     accuracy,
     accuracy_counts,
     class_distribution,
-    class_scores,
     confusion_cells as cells_of,
     confusion_matrix,
     kpi_summary as kpi_of,
     pair_counts,
-    scores_summary,
+    weighted_f1,
 )
 from welltrace.operators.ordering import (
     highest_batches,
@@ -143,8 +142,7 @@ def window_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled window rows and their support-weighted F1."""
-    summary = scores_summary(class_scores(_labelled_pairs(_window(spark, folder)), TRUE_CLASS, PREDICTION))
-    return summary.select(F.col("rows").alias("labelled"), "weighted_f1")
+    return weighted_f1(_window(spark, folder), TRUE_CLASS, PREDICTION)
 
 
 def predicted_class_distribution(spark: SparkSession, folder: str) -> DataFrame:

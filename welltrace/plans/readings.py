@@ -12,6 +12,7 @@ from welltrace.operators.prepare import (
     labelled_readings,
     require_columns,
 )
+from welltrace.operators.model import standardize
 from welltrace.operators.sampling import keyed_split, random_split
 from welltrace.sources.tables import read_table
 
@@ -84,18 +85,9 @@ def scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean row's sensors as z-scores with the keyed training rows' statistics.
 
-    The statistics are one small aggregate fitted on the training rows,
-    exactly as a fitted scaler model holds them, then applied row by row.
+    The statistics are one small aggregate over the training rows, as a
+    fitted scaler holds them, applied row by row.
     """
     split = keyed_training_split(spark, folder)
-    fitted = split.where("is_train").agg(
-        *(F.avg(s).alias(f"m_{s}") for s in SENSORS),
-        *(F.stddev_samp(s).alias(f"s_{s}") for s in SENSORS)).first()
-    scaled = []
-    for s in SENSORS:
-        mean, std = fitted[f"m_{s}"], fitted[f"s_{s}"]
-        if std is None or std == 0:
-            scaled.append(F.lit(0.0))
-        else:
-            scaled.append((F.col(s) - F.lit(mean)) / F.lit(std))
-    return split.select("line_no", "is_train", F.array(*scaled).alias("scaled"))
+    scaled = standardize(split, SENSORS, fit_on=split.where("is_train"))
+    return scaled.select("line_no", "is_train", "scaled")
