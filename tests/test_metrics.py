@@ -110,3 +110,11 @@ def test_diagonal_over_total_is_accuracy(rows):
     cells = confusion_cells(pair_counts(rows, "actual", "predicted"), "actual", "predicted").collect()
     diagonal = sum(c.n for c in cells if c.actual == c.predicted)
     assert diagonal / sum(c.n for c in cells) == accuracy(rows, "actual", "predicted").first().accuracy
+
+
+def test_matrix_and_cells_accept_plain_rows(rows):
+    from_rows = sorted(tuple(r) for r in confusion_cells(rows, "actual", "predicted").collect())
+    from_counts = sorted(tuple(r) for r in confusion_cells(pair_counts(rows, "actual", "predicted"), "actual", "predicted").collect())
+    assert from_rows == from_counts
+    wide = confusion_matrix(rows, "actual", "predicted", classes=[0, 1, 2, 3], prefix="p")
+    assert wide.columns == ["actual", "p0", "p1", "p2", "p3"]

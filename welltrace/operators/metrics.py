@@ -103,14 +103,16 @@ def confusion_matrix(pairs: DataFrame, actual: str, predicted: str, n: str = "n"
                      classes: Sequence[int] | None = None, prefix: str = "") -> DataFrame:
     """Wide matrix: one row per true class, one zero-filled column per predicted class.
 
+    ``pairs`` is a count table with column ``n``, or plain rows (counted).
     Without ``classes`` the columns are the predicted classes seen (their
     list is the only thing collected to the driver).
     """
     labelled = pairs.where(F.col(actual).isNotNull() & F.col(predicted).isNotNull())
+    count = F.sum(n) if n in pairs.columns else F.count(F.lit(1))
     if prefix:
         labelled = labelled.withColumn(predicted, F.concat(F.lit(prefix), F.col(predicted).cast("string")))
         classes = [f"{prefix}{c}" for c in classes] if classes is not None else None
-    wide = labelled.groupBy(actual).pivot(predicted, classes).agg(F.sum(n))
+    wide = labelled.groupBy(actual).pivot(predicted, classes).agg(count)
     value_cols = [c for c in wide.columns if c != actual]
     return wide.fillna(0, subset=value_cols).orderBy(actual)
 
