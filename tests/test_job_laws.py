@@ -136,3 +136,14 @@ def test_monitor_refresh_sections_agree_with_the_jobs(spark, folder):
     assert len(sections.get("confusion_cells", [])) == cells
     dist = {d["prediction"]: d["n"] for d in sections["class_distribution"]}
     assert dist == {r.prediction: r.n for r in monitoring.predicted_class_distribution(spark, folder).collect()}
+
+
+def test_quarantine_summary_counts_every_dropped_record(spark, folder):
+    summary = messages.quarantine_summary(spark, folder)
+    totals = summary.agg(F.sum("records"), F.sum("unreadable"), F.sum("bad_sensor")).first()
+    records = messages.decode_telemetry_messages(spark, folder).count()
+    bad = messages.quarantine_bad_messages(spark, folder)
+    assert totals[0] == records
+    assert totals[1] == bad.where(F.col("reason") == "unreadable").count()
+    assert totals[2] == bad.where(F.col("reason") == "bad_sensor").count()
+    assert summary.where((F.col("dropped_share") < 0) | (F.col("dropped_share") > 1)).count() == 0
