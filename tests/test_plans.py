@@ -60,3 +60,9 @@ def test_no_python_evaluation_in_job_plans(spark, folder):
 def test_metrics_aggregate_before_shuffling(spark, folder):
     text = plan_text(monitoring.per_batch_accuracy(spark, folder))
     assert "partial_count" in text
+
+
+def test_quarantine_summary_aggregates_in_the_scan_tasks_first(spark, folder):
+    text = plan_text(messages.quarantine_summary(spark, folder))
+    assert "partial_count" in text and "PythonUDF" not in text
+    assert text.count("Exchange") == 1
