@@ -65,4 +65,4 @@ def test_metrics_aggregate_before_shuffling(spark, folder):
 def test_quarantine_summary_aggregates_in_the_scan_tasks_first(spark, folder):
     text = plan_text(messages.quarantine_summary(spark, folder))
     assert "partial_count" in text and "PythonUDF" not in text
-    assert text.count("Exchange") == 1
+    assert text.count("+- Exchange") == 1
