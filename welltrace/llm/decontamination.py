@@ -121,7 +121,7 @@ def find_passages(
     for k in range(passes):
         block = items if passes == 1 else items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k)
         rows = block.collect()  # about ITEM_BYTES
-        index = spark.sparkContext.broadcast(_index([r["id"] for r in rows], [r["text"] for r in rows]))
+        index = spark.sparkContext.broadcast(_index([r["id"] for r in rows] or [""], [r["text"] for r in rows] or [""]))
         out = _search_all(out.withColumnsRenamed({c: f"earlier {c}" for c in _FOUND}), text_col, index)
         if k:
             out = out.withColumns({c: F.array_sort(F.array_union(c, f"earlier {c}")) for c in _FOUND}).drop(*[f"earlier {c}" for c in _FOUND])

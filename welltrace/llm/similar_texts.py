@@ -36,7 +36,7 @@ from .words import SPACED, mix, read_words
 #: Groups that the shingles of a set are hashed into.
 GROUPS = 32
 #: One text in so many is read to tell frequent shingles, of which at most so many are kept. Both only affect speed.
-SAMPLED, FREQUENT = 6, 1_000_000
+SAMPLED, FREQUENT = 10, 1_000_000
 #: Sets of one candidate group that share an R-tree.
 TREE_ROWS = 4_000
 #: Candidate groups up to this size are one leaf, so their pairs are bounded without a tree.
@@ -50,6 +50,12 @@ def _sets(texts: pa.Array, n: int) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield first, last - first, hashes, np.searchsorted(rows, np.arange(last - first + 1))
 
 
+def _keys(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One number for each set, whatever the order of its shingles."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))])
+    return mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
+
+
 def _frequent_shingles(docs: DataFrame, text_col: str, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles found several times in a sample, ascending, and the binary order of their counts."""
     def make():
@@ -69,34 +75,35 @@ def _frequent_shingles(docs: DataFrame, text_col: str, n: int) -> tuple[np.ndarr
 
 
 def _read_sets(docs: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
-    """``docs`` with the size of each set, its key, its first shingles and its full set."""
+    """``docs`` with the size of each set, its key, its first shingles and its counts per group."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, text_col, n))
 
     def make():
         common, order = frequent.value
 
         def read(texts: pa.Array) -> list[pa.Array]:
-            sizes, keys, firsts = [], [], []
+            sizes, keys, firsts, points = [], [], [], []
             for _, rows, hashes, at in _sets(texts, n):
                 size = np.diff(at)
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))])
                 sizes.append(size)
-                keys.append(mix(sums[at[1:]] - sums[at[:-1]] + size.astype(np.uint64)).view(np.int64))
+                keys.append(_keys(hashes, at))
                 rank = np.zeros(len(hashes), np.int64)
                 if len(common):
                     place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
                     rank = np.where(common[place] == hashes, order[place], 0)
                 row = np.repeat(np.arange(rows), size)
+                counts = np.bincount(row * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64), minlength=rows * GROUPS).astype("<u4").tobytes()
+                points += [counts[k : k + 4 * GROUPS] for k in range(0, len(counts), 4 * GROUPS)]
                 by_rank = np.lexsort((hashes, rank, row))
                 first = size - -(-percent * size // 100) + 1
                 kept = by_rank[np.arange(len(hashes)) - at[row] < first[row]]
                 ends = np.concatenate([[0], np.cumsum(np.where(size > 0, first, 0))])
                 firsts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[kept].view(np.int64))))
-            return [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(keys)), pa.concat_arrays(firsts)]
+            return [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(keys)), pa.concat_arrays(firsts), pa.array(points, pa.binary())]
 
         return read
 
-    return add_text_columns(docs, text_col, make, "set_size bigint, set_key bigint, first_shingles array<bigint>",
+    return add_text_columns(docs, text_col, make, "set_size bigint, set_key bigint, first_shingles array<bigint>, counts binary",
                             keep=[c for c in docs.columns if c != text_col])
 
 
@@ -106,7 +113,7 @@ def _enough(overlap: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def _full_sets(docs: DataFrame, text_col: str, id_col: str, wanted: DataFrame, n: int) -> DataFrame:
-    """(set_key, shingles, counts) of the wanted (id, set_key), reading only texts that a bit table lets through."""
+    """(set_key, shingles) of the wanted (id, set_key), reading only texts that a bit table of ids lets through."""
     spark = docs.sparkSession
     bits = 1 << int(np.clip(np.ceil(np.log2(16 * wanted.count() + 1024)), 16, 27))
     place = F.pmod(F.xxhash64("id"), F.lit(bits))
@@ -118,23 +125,22 @@ def _full_sets(docs: DataFrame, text_col: str, id_col: str, wanted: DataFrame, n
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(1).to_numpy(zero_copy_only=False)
-            chosen = batch.filter(pa.array((known.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1))
-            for part in (chosen.slice(k, 500) for k in range(0, chosen.num_rows, 500)):
-                sets, counts = [], []
-                for _, _, hashes, ends in _sets(part.column(2), n):
-                    for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
-                        sets.append(hashes[a:b].tobytes())
-                        counts.append(np.bincount((hashes[a:b] % np.uint64(GROUPS)).astype(int), minlength=GROUPS).astype("<u4").tobytes())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary()), pa.array(counts, pa.binary())], names=["id", "shingles", "counts"])
+            at = batch.column(0).to_numpy(zero_copy_only=False)
+            chosen = batch.column(1).filter(pa.array((known.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 == 1))
+            for _, _, hashes, ends in _sets(chosen, n):
+                sets = [hashes[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(_keys(hashes, ends)), pa.array(sets, pa.binary())], names=["set_key", "shingles"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    read = texts.select("id", place.alias("at"), "text").mapInArrow(sift, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary, counts binary")
-    return read.join(wanted, "id").select("set_key", "shingles", "counts")
+    read = texts.select(place.alias("at"), "text").mapInArrow(sift, "set_key bigint, shingles binary")
+    return read.join(wanted.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"])
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, reps: DataFrame, docs: DataFrame, text_col: str, id_col: str, percent: int, n: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the bound."""
+    pairs = stored(pairs, "pairs")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sets = stored(_full_sets(docs, text_col, id_col, members.join(reps.select("set_key", "id"), "set_key"), n), "full-sets")
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
 
@@ -204,39 +210,42 @@ def group_similar_texts(docs: DataFrame, text_col: str = "text", id_col: str = "
     stay separate rows. Input columns with the names of the new ones are replaced.
     """
     docs = docs.drop("n_shingles", "component_id", "set_key")
-    rows = stored(_read_sets(docs, text_col, n, percent), "sets")
-    distinct = rows.where("set_size > 0").groupBy("set_key").agg(F.min(id_col).alias("id"))
-
-    # One row for each shingle among the first of a set that other sets have there too.
-    firsts = (rows.select(F.col(id_col).alias("id"), "set_key", "set_size", "first_shingles").join(distinct, ["id", "set_key"])
-              .select("id", "set_key", "set_size", F.posexplode("first_shingles").alias("place", "shingle")))
-    alike = Window.partitionBy("shingle").orderBy("set_key")
-    shared = stored(firsts.withColumns({"before": F.lag("set_key").over(alike), "after": F.lead("set_key").over(alike)})
-                    .where("before <> set_key OR after <> set_key").drop("before", "after"), "candidates")
-    wanted = shared.select("id", "set_key").distinct()
-    sets = stored(_full_sets(docs, text_col, id_col, wanted, n).dropDuplicates(["set_key"]), "full-sets")
+    rows = stored(_read_sets(docs, text_col, n, percent).withColumn("row no", F.monotonically_increasing_id()), "sets")
+    some = rows.where("set_size > 0")
+    reps = stored(some.groupBy("set_key").agg(F.min(F.struct(F.col(id_col).alias("id"), "row no")).alias("rep"), F.first("set_size").alias("set_size"))
+                  .select("set_key", "set_size", "rep.*"), "distinct-sets")
+
+    # One row for each shingle among the first of a set, if a set of similar size has it there too.
+    firsts = some.join(reps.select("row no"), "row no").select("set_key", "set_size", F.posexplode("first_shingles").alias("place", "shingle"))
+    by_size = Window.partitionBy("shingle").orderBy("set_size", "set_key")
+    size, smaller, larger = F.col("set_size"), F.lag("set_size").over(by_size), F.lead("set_size").over(by_size)
+    shared = stored(firsts.withColumns({"near smaller": 100 * smaller >= percent * size, "near larger": _enough(size - F.col("place"), size, larger, percent)})
+                    .where("`near smaller` OR `near larger`").drop("near smaller", "near larger"), "candidates")
+    points = some.join(reps.select("row no"), "row no").select("set_key", "counts")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return stored(_verify(pairs, reps, docs, text_col, id_col, percent, n), "links")
 
     centre = shared.groupBy("shingle").agg(F.min(F.struct("place", "set_key", "set_size")).alias("centre"))
     room = F.least(F.col("set_size") - F.col("place"), F.col("centre.set_size") - F.col("centre.place"))
     near = shared.join(centre, "shingle").where(_enough(room, F.col("set_size"), F.col("centre.set_size"), percent))
     pairs = near.select(F.least("set_key", "centre.set_key").alias("a"), F.greatest("set_key", "centre.set_key").alias("b")).where("a <> b").distinct()
-    links = stored(_verify(pairs, sets, percent), "links")
+    links = verified(_bounded(pairs, points, percent))
     roots = connected_components(links)
 
-    further = _further_pairs(shared, sets, roots, percent)
-    more = stored(_verify(further, sets, percent), "links")
+    more = verified(_further_pairs(shared, points, roots, percent))
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 
     root = F.coalesce("root", "set_key")
-    lowest = distinct.join(roots, distinct["set_key"] == roots["node"], "left").select("set_key", root.alias("root"), "id")
+    lowest = reps.join(roots, reps["set_key"] == roots["node"], "left").select("set_key", root.alias("root"), "id")
     named = lowest.join(lowest.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("set_key", "component_id")
     return (rows.withColumn("set_key", F.when(F.col("set_size") > 0, F.col("set_key"))).join(named, "set_key", "left")
             .select(*[f"`{c}`" for c in docs.columns if c != text_col], F.col("set_size").alias("n_shingles"),
                     F.coalesce("component_id", id_col).alias("component_id")))
 
 
-def _further_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _further_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Possible links between different components, for each shared shingle.
 
     In each candidate group the largest component needn't be searched within:
@@ -262,7 +271,6 @@ def _further_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent
     # Sets to look up go to every tree of their group, the others to their own.
     trees = F.when(F.col("asks"), F.sequence(F.lit(0), F.col("trees") - 1)).otherwise(F.array(tree))
     dealt = large.withColumn("tree", F.explode(trees)).withColumn("indexed", F.col("tree") == tree)
-    points = sets.select("set_key", "counts")
     found = (dealt.join(points, "set_key").groupBy("shingle", "tree")
              .applyInPandas(lambda group: _near_points(group, percent), "a bigint, b bigint"))
     return _bounded(pairs, points, percent).unionByName(found).distinct()
