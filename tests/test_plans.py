@@ -27,11 +27,19 @@ def test_tails_plan_as_top_k(spark, folder):
         assert "TakeOrderedAndProject" in text, job.__name__
 
 
-def test_window_reads_file_contents_only_for_chosen_files(spark, folder):
-    text = plan_text(monitoring.kpi_summary(spark, folder))
-    assert "BroadcastHashJoin LeftSemi" in text
-    assert "ReadSchema: struct<path:string,modificationTime:timestamp>" in text
-    assert "ReadSchema: struct<path:string,content:binary>" in text
+def test_window_opens_only_the_chosen_files(spark, tmp_path):
+    from welltrace.sources.prediction_log import read_log_directory
+    # Made-up log: an old file too large to be read, and two newer ones.
+    for batch, size in enumerate((5000, 1, 1)):
+        os.makedirs(tmp_path / f"batch_{batch}")
+        path = tmp_path / f"batch_{batch}" / "part-00000-x-c000.csv"
+        path.write_text("prediction\n" + "1.0\n" * size)
+        os.utime(path, (1_700_000_000 + 60 * batch,) * 2)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        assert monitoring.window_rows(read_log_directory(spark, str(tmp_path)), 2).count() == 2
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
 
 
 def test_cleaning_pushes_null_checks_to_the_scan(spark, folder):

@@ -19,17 +19,22 @@ def class_code(c, trim: bool = True) -> Column:
     text = _col(c).cast("string")
     if trim:
         text = F.trim(text)
-    return text.try_cast("double").try_cast("int")
+    return number(text).try_cast("int")
 
 
-def keyed_hash(key, seed: int = 42) -> Column:
-    """Integer value of the first 8 hex digits of md5('<seed>:<key>').
+def number(text: Column) -> Column:
+    """Decimal text as a double; other spellings, such as ``3d`` or ``0x1p1``, are null."""
+    return F.when(text.rlike(r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"), text).try_cast("double")
+
+
+def keyed_hash(key, seed: int = 42, digits: int = 8) -> Column:
+    """Integer value of the first ``digits`` (at most 15) hex digits of md5('<seed>:<key>').
 
     The same text hash is available in most SQL engines, so splits and
     draws built on it are reproducible across engines and partitionings.
     """
     text = F.concat(F.lit(f"{seed}:"), _col(key).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(text), 1, digits), 16, 10).cast("bigint")
 
 
 def keyed_bucket(key, seed: int = 42, buckets: int = 100) -> Column:

@@ -16,7 +16,7 @@ from welltrace.columns import SEND_TIME, SENSORS, TRUE_CLASS, WIRE_NAME
 
 MESSAGE_FIELDS = (*(WIRE_NAME[s] for s in SENSORS), TRUE_CLASS, SEND_TIME)
 
-_JSON_READ = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_READ = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def message_schema(extra: Sequence[tuple[str, T.DataType]] = ()) -> T.StructType:
@@ -36,15 +36,26 @@ def decode_value(value: Column, schema: T.StructType | None = None) -> Column:
     value that is not valid UTF-8 or not one JSON object gives a null struct.
     """
     schema = schema or message_schema()
-    text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    return F.from_json(text, schema, _JSON_READ)
+    return _one_object(F.when(F.is_valid_utf8(value), value.cast("string")), schema)
+
+
+def _one_object(text: Column, schema: T.StructType) -> Column:
+    """The struct of a text that is exactly one JSON object, else null.
+
+    The reader stops after the first value, so the text is read as an array
+    that a marker ends: anything after the object shows as a third or
+    unreadable element.
+    """
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())]))
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), marked, _JSON_READ)
+    return F.when((F.size(parts) == 2) & (F.get(parts, 1)["_end"] == 1), F.get(parts, 0).dropFields("_end"))
 
 
 # Quoted spellings of infinity that Spark's JSON reader accepts but a message must not carry;
 # only "NaN" and "Infinity" may be quoted.
 _SIGNED_INFINITY = r'"\s*:\s*"(\+INF|\+Infinity|-INF|-Infinity)"'
 # Text Spark gives a string field when the JSON value was a number, boolean, object or array.
-_NOT_A_STRING = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
+_NOT_A_STRING = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|NaN|[+-]?INF|[+-]?Infinity|[\[{].*)$"
 
 
 def message_columns(value: Column, extra: Sequence[tuple[str, T.DataType]] = (),
@@ -61,7 +72,7 @@ def message_columns(value: Column, extra: Sequence[tuple[str, T.DataType]] = (),
     """
     schema = message_schema(extra)
     text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    msg = F.from_json(text, schema, _JSON_READ)
+    msg = _one_object(text, schema)
     cols = []
     for s in SENSORS:
         wire = WIRE_NAME[s]
@@ -81,8 +92,8 @@ def encode_value(fields: Sequence[Column], keep_nulls: bool = False) -> Column:
     """Encode named columns as one JSON object string.
 
     With ``keep_nulls`` a null field is written as ``null``; otherwise it is
-    left out. NaN and infinity are written as ``"NaN"`` and ``"Infinity"``,
-    which ``decode_value`` reads back unchanged.
+    left out. NaN and the infinities are written bare, as ``NaN``, ``Infinity``
+    and ``-Infinity``, which ``decode_value`` reads back unchanged.
     """
     options = {"ignoreNullFields": "false"} if keep_nulls else {}
-    return F.to_json(F.struct(*fields), options)
+    return F.regexp_replace(F.to_json(F.struct(*fields), options), '":"(NaN|-?Infinity)"', '":$1')

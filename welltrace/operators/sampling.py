@@ -61,11 +61,11 @@ def resample_fraction(df: DataFrame, fraction: float = 0.5, seed: int = 42) -> D
 
 
 def resample_keyed(spark: SparkSession, df: DataFrame, n: int, order: Sequence[str],
-                   seed: int = 42) -> DataFrame:
+                   seed: int = 42, digits: int = 8) -> DataFrame:
     """Draw ``n`` rows uniformly with replacement, reproducibly.
 
     Rows are numbered 0..N-1 in ``order``; draw j takes row
-    ``keyed_hash(j, seed) mod N``. Returns ``draw_no`` and the drawn row's
+    ``keyed_hash(j, seed, digits) mod N``; 8 digits reach 2^32 rows, 15 reach 2^60. Returns ``draw_no`` and the drawn row's
     columns. The draws are a distributed equi-join on the row number, so
     neither side passes through the driver.
     """
@@ -76,5 +76,5 @@ def resample_keyed(spark: SparkSession, df: DataFrame, n: int, order: Sequence[s
         return empty.select(F.lit(None).cast("bigint").alias("draw_no"), *empty.columns)
     draws = spark.range(n).select(
         F.col("id").alias("draw_no"),
-        (keyed_hash(F.col("id"), seed) % F.lit(total)).alias("_row"))
+        (keyed_hash(F.col("id"), seed, digits) % F.lit(total)).alias("_row"))
     return draws.join(numbered, "_row").drop("_row")

@@ -59,8 +59,16 @@ def window_paths(files: DataFrame, n: int = WINDOW_FILES) -> DataFrame:
 
 def window_rows(files: DataFrame, n: int = WINDOW_FILES) -> DataFrame:
     """Log rows of the newest ``n`` log files."""
-    chosen = window_paths(files, n).select("path")
-    return parse_log(files.join(F.broadcast(chosen), "path", "left_semi"))
+    return parse_log(_only(files, window_paths(files, n)))
+
+
+def _only(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen files, by values that the scan can filter on, so no other file is opened."""
+    rows = chosen.select("path", F.unix_micros("modificationTime")).collect()  # a window's worth
+    if not rows:
+        return files.where("false")
+    return files.where(F.col("path").isin([r[0] for r in rows])
+                       & (F.col("modificationTime") >= F.timestamp_micros(F.lit(min(r[1] for r in rows)))))
 
 
 def batch_counts(files: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def last_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The monitoring window's files with usability and rank (1 newest)."""
     files = log_listing(spark, folder)
     chosen = window_paths(files)
-    report = report_of(files.join(F.broadcast(chosen.select("path")), "path", "left_semi"))
+    report = report_of(_only(files, chosen))
     return chosen.join(F.broadcast(report.select("path", "usable")), "path").select(
         "path", BATCH_ID, "modificationTime", "usable", F.col("rank").cast("int").alias("rank"))
 

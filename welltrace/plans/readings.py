@@ -68,7 +68,7 @@ def split_training_rows(spark: SparkSession, folder: str) -> DataFrame:
 def random_split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes of a seeded random 80/20 split of the clean rows."""
     split = random_split(clean_labelled(spark, folder), 0.8, 42)
-    train = F.sum(F.col("is_train").cast("bigint"))
+    train = F.count_if("is_train")
     return split.agg(F.count(F.lit(1)).alias("clean_rows"), train.alias("train_rows")).select(
         "clean_rows", "train_rows", (F.col("clean_rows") - F.col("train_rows")).alias("test_rows"))
 

@@ -52,6 +52,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any Hadoop-supported file system."""
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-supported file system."""
     fs, jpath = _fs_and_path(spark, path)

@@ -35,7 +35,7 @@ from welltrace.columns import (
     TRUE_CLASS,
     WIRE_NAME,
 )
-from welltrace.functions.codes import class_code
+from welltrace.functions.codes import class_code, number
 from welltrace.functions.times import parse_send_time
 
 LOG_FILE_PATTERN = r"/batch_([0-9]+)/part-[^/]*\.csv$"
@@ -156,7 +156,7 @@ def parse_log(files: DataFrame, keep_null_prediction: bool = False,
         BATCH_ID,
         send_text.alias(SEND_TIME),
         parse_send_time(send_text).alias(SENT_AT),
-        *(_field(fields, header, WIRE_NAME[s]).try_cast("double").alias(s) for s in SENSORS),
+        *(number(_field(fields, header, WIRE_NAME[s])).alias(s) for s in SENSORS),
         class_code(_field(fields, header, PREDICTION), trim=False).alias(PREDICTION),
         class_code(_field(fields, header, TRUE_CLASS), trim=False).alias(TRUE_CLASS),
         *(_field(fields, header, name).alias(name) for name in extra_columns),
