@@ -113,7 +113,10 @@ def _enough(overlap: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def _full_sets(docs: DataFrame, text_col: str, id_col: str, wanted: DataFrame, n: int) -> DataFrame:
-    """(set_key, shingles) of the wanted (id, set_key), reading only texts that a bit table of ids lets through."""
+    """(set_key, shingles) of the wanted (id, set_key).
+
+    Only texts that a bit table of ids lets through are read, so a few more sets may come with them.
+    """
     spark = docs.sparkSession
     bits = 1 << int(np.clip(np.ceil(np.log2(16 * wanted.count() + 1024)), 16, 27))
     place = F.pmod(F.xxhash64("id"), F.lit(bits))
@@ -133,14 +136,15 @@ def _full_sets(docs: DataFrame, text_col: str, id_col: str, wanted: DataFrame, n
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     read = texts.select(place.alias("at"), "text").mapInArrow(sift, "set_key bigint, shingles binary")
-    return read.join(wanted.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"])
+    return read.dropDuplicates(["set_key"])
 
 
 def _verify(pairs: DataFrame, reps: DataFrame, docs: DataFrame, text_col: str, id_col: str, percent: int, n: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the bound."""
     pairs = stored(pairs, "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    sets = stored(_full_sets(docs, text_col, id_col, members.join(reps.select("set_key", "id"), "set_key"), n), "full-sets")
+    # Both joins below read one shuffle of the sets, which is dealt by their key already.
+    sets = _full_sets(docs, text_col, id_col, members.join(reps.select("set_key", "id"), "set_key"), n)
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
 
