@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("training_readings", "replay_readings", "telemetry_messages", "prediction_files", "events")
+TABLES = ("training_readings", "replay_readings", "telemetry_messages", "prediction_files", "scorer_progress", "events")
 
 
 def duck_rows(folder: str, sql: str):

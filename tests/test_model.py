@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
@@ -58,6 +60,7 @@ def test_save_adds_versions_and_load_takes_newest(spark, scratch):
     path = f"{scratch}/model"
     save_model(first, path)
     save_model(second, path)
+    os.makedirs(f"{path}/unfinished-v9999999999999-0")  # as a save that died leaves it
     assert len(model_versions(spark, path)) == 2
     loaded = load_model(spark, path)
     a = scored_classes(second, df).select("line_no", "prediction").collect()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from welltrace.columns import LABEL, PREDICTION, SENSORS
 from welltrace.operators.prepare import spread
-from welltrace.session import list_dir, path_exists
+from welltrace.session import list_dir, path_exists, rename
 
 # Forest settings of the production model.
 FOREST_DEFAULTS = {
@@ -122,9 +122,15 @@ def scored_classes(model: PipelineModel, df: DataFrame, as_int: bool = True) ->
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save as a new version under ``path``; returns the version's folder."""
-    version = f"{path.rstrip('/')}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    model.write().save(version)
+    """Save as a new version under ``path``; returns the version's folder.
+
+    The version gets its name once it is complete, so a save that dies
+    midway is never loaded.
+    """
+    name = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    version, unfinished = f"{path.rstrip('/')}/{name}", f"{path.rstrip('/')}/unfinished-{name}"
+    model.write().save(unfinished)
+    rename(SparkSession.getActiveSession(), unfinished, version)
     return version
 
 

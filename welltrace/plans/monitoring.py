@@ -9,7 +9,7 @@ per-batch count table instead of the raw log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from welltrace.columns import BATCH_ID, PREDICTION, SEND_TIME, SENSORS, SENT_AT, TRUE_CLASS
@@ -44,6 +44,8 @@ from welltrace.streaming.monitor import newest_batch_counts
 
 FILES_TABLE = "prediction_files"
 WINDOW_FILES = 50
+# Neighbouring batch ids that one task searches for gaps together.
+GAP_BLOCK = 1000
 ROW_COLUMNS = ("path", "line_no", SENT_AT, *SENSORS, PREDICTION, TRUE_CLASS)
 
 
@@ -192,6 +194,35 @@ def per_batch_accuracy(spark: SparkSession, folder: str) -> DataFrame:
         "accuracy", F.when(F.col("labelled") > 0, F.col("correct") / F.col("labelled")))
 
 
+def log_batch_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of batch ids missing between the log's lowest and highest batch.
+
+    A missing batch is lost when a report says that it scored rows, empty
+    when its reports say that it scored none, else unknown. Ids are compared
+    within blocks of ``GAP_BLOCK``; only the blocks' ends are sorted as a whole.
+    """
+    block = F.floor(F.col(BATCH_ID) / GAP_BLOCK)
+    ids = log_file_paths(log_listing(spark, folder)).select(BATCH_ID).distinct().withColumn("block", block)
+    ends = ids.groupBy("block").agg(F.min(BATCH_ID).alias("low"), F.max(BATCH_ID).alias("high"))
+    within = ids.select(F.col(BATCH_ID).alias("before"),
+                        F.lead(BATCH_ID).over(Window.partitionBy("block").orderBy(BATCH_ID)).alias("after"))
+    across = ends.select(F.col("high").alias("before"), F.lead("low").over(Window.orderBy("block")).alias("after"))
+    gaps = within.unionByName(across).where("after > before + 1").select(
+        (F.col("before") + 1).alias("first_batch_id"), (F.col("after") - 1).alias("last_batch_id"))
+
+    reports = (read_table(spark, folder, "scorer_progress").groupBy(BATCH_ID)
+               .agg(F.max("scored_rows").alias("scored")).withColumn("block", block))
+    in_blocks = gaps.withColumn("block", F.explode(F.sequence(
+        F.floor(F.col("first_batch_id") / GAP_BLOCK), F.floor(F.col("last_batch_id") / GAP_BLOCK))))
+    reported = in_blocks.join(reports, (in_blocks["block"] == reports["block"])
+                              & F.col(BATCH_ID).between(F.col("first_batch_id"), F.col("last_batch_id")), "left")
+    batches = F.col("last_batch_id") - F.col("first_batch_id") + 1
+    return (reported.groupBy("first_batch_id", "last_batch_id")
+            .agg(F.count_if(F.col("scored") > 0).alias("lost"), F.count_if(F.col("scored") == 0).alias("empty"))
+            .select("first_batch_id", "last_batch_id", batches.alias("batches"), "lost", "empty",
+                    (batches - F.col("lost") - F.col("empty")).alias("unknown")))
+
+
 def _last_batches(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     return newest_batch_counts(batch_counts(log_listing(spark, folder)), n)
 

@@ -67,9 +67,10 @@ def saved_classifier(spark: SparkSession, folder: str) -> PipelineModel:
     key = _cache_key(spark, folder, "saved")
     if key not in _MODELS:
         path = classifier_path(spark, folder)
-        if not model_versions(spark, path):
+        if model_versions(spark, path):
+            _MODELS[key] = load_model(spark, path)
+        else:
             train_classifier(spark, folder)
-        _MODELS[key] = load_model(spark, path)
     return _MODELS[key]
 
 
@@ -87,6 +88,7 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     try:
         model = fit_classifier(split.where("is_train"))
         save_model(model, classifier_path(spark, folder))
+        _MODELS[_cache_key(spark, folder, "saved")] = model
         test = spread(split.where(~F.col("is_train")))
         pairs = pair_counts(scored_classes(model, test), LABEL, PREDICTION).checkpoint(eager=True)
         sizes = split.groupBy("is_train").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)

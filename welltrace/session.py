@@ -64,6 +64,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    """Give a file or folder another path on the same file system."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"cannot rename {path} to {new}")
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, jpath = _fs_and_path(spark, path)
