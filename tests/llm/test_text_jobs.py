@@ -138,6 +138,16 @@ def test_passages_equal_brute_force(spark):
         assert (r.n_words, r.shared_words, r.shared_items) == (len(own), sorted(hit), sorted(found))
 
 
+@pytest.mark.parametrize("texts", [["One two"], ["one TWO", "river " * 400_000], ["river " * 400_000, "one two"]])
+def test_short_texts_alone_in_their_block(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    items = spark.createDataFrame([("short", "one two"), ("long", "one two three four five six seven eight nine ten")], "item_id string, text string")
+    found = {r.doc_id: (r.n_words, r.shared_items) for r in find_passages(table, items).collect()}
+    assert found == {k: (len(t.split()), ["short"] if len(t) < 9 else []) for k, t in enumerate(texts)}
+    sizes = {r.doc_id: r.n_shingles for r in group_similar_texts(table).collect()}
+    assert sizes == dict.fromkeys(range(len(texts)), 1) and add_fingerprints(table).where("length(fingerprint) = 16").count() == len(texts)
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Texts, insults and labels are made up for the test."""
     rng = random.Random(1)

@@ -65,7 +65,7 @@ class Words:
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the n words from each word on, and whether those n lie in one text."""
         total = np.zeros(len(self.hashes), np.uint64)
-        for k in range(n):
+        for k in range(min(n, len(total))):
             factor = np.uint64(pow(_BASE, 3 + 2 * k, 1 << 64) | 1)
             total[: len(total) - k] += self.hashes[k:] * factor
         text_end = np.repeat(self.bounds[1:], np.diff(self.bounds))
