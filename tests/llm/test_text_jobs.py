@@ -13,7 +13,7 @@ from welltrace.llm.decontamination import find_passages
 from welltrace.llm.fingerprints import add_fingerprints, containment, distinct_shingles, merge_fingerprints, resemblance
 from welltrace.llm.licenses import find_licenses
 from welltrace.llm.packing import cut_into_pieces, pack_pieces
-from welltrace.llm.page_text import extract_text
+from welltrace.llm.page_text import extract_text, fit_tree, labelled_blocks, main_text
 from welltrace.llm.quality import fit_quality, score_quality
 from welltrace.llm.sharding import deal_into_shards
 from welltrace.llm.similar_texts import group_similar_texts
@@ -190,6 +190,18 @@ def test_page_text(spark):
     assert found == {0: "Title One two Three & 4 x y", 1: "", 2: "", 3: "plain text only, of one paragraph", 4: ""}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>Site</title><meta charset=utf-8><body><p>One<p>Two", "One Two"),
+    ("<html><head><title>Site</title><style>p{}</style><p>One<p>Two", "One Two"),
+    ("<article><p>One <svg class='i' /> two<p>Three <svg><text>no</text></svg>four</article>", "One two Three four"),
+    ("<article><p>One <button>two<p>Three</article>", "One two Three"),
+    ("<article><p>One<script>var a = '<p>Two'", "One"),
+])
+def test_elements_without_end_tags_hide_no_text(page, text):
+    """Pages are made up for the test."""
+    assert main_text(page, fit_tree(*labelled_blocks())) == text
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.where("false"), spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
     items = spark.createDataFrame([], "item_id string, text string")

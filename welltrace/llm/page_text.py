@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 
 from .frames import add_text_columns
 
-#: Elements whose content is never text of the page.
-_SILENT = ("script", "style", "template", "noscript", "svg", "math", "iframe", "object", "canvas", "audio", "video", "head", "title", "textarea", "select", "button")
+#: Elements whose content is never text of the page. Without an end tag, code runs to the end of the page; the others count as empty.
+_CODE = ("script", "style")
+_SILENT = frozenset("template noscript svg math iframe object canvas audio video title textarea select button".split())
 #: Elements that stay inside a line of text; all others end the block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,8 +34,9 @@ _ASIDE_WORDS = re.compile(
 _MAIN = frozenset(("article", "main"))
 _MAIN_WORDS = re.compile(r"(?<![a-z])(article|main|content|post|entry|story|body)(?![a-z])", re.I)
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(_SILENT) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<code>" + "|".join(_CODE) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=code)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+_SILENT_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in _SILENT}
 _MARKED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 #: Layout classes that name what another element holds, such as "with-sidebar".
@@ -54,7 +56,7 @@ class Block(NamedTuple):
 
 def _standing(tag: str, attributes: str) -> tuple[bool, bool]:
     """Whether an element is set apart from the main text, and whether it holds it."""
-    if tag in ("html", "body"):
+    if tag in ("html", "head", "body"):
         return False, False
     marks = _LAYOUT.sub("", " ".join(_MARKED.findall(attributes)))
     aside = tag in _ASIDE or bool(_ASIDE_WORDS.search(marks) or _HIDDEN.search(attributes))
@@ -85,12 +87,20 @@ def text_blocks(page: str) -> list[Block]:
                 linked.append(parts[-1] + " ")
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    unended: set[str] = set()
+    while token := _TOKEN.search(page, at):
         read(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        if tag in _SILENT:
+            empty = token["close"] or tag in unended or tag in ("svg", "math") and token["attributes"].endswith("/")
+            if not empty and (end := _SILENT_END[tag].search(page, at)):
+                at = end.end()
+            elif not empty:
+                unended.add(tag)
+            continue
         if tag not in _INLINE:
             close_block()
         if tag == "a":
@@ -158,6 +168,13 @@ def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:
     return np.array([[float(r[f]) for f in FEATURES] for r in rows]), np.array([float(r["main_text"]) for r in rows])
 
 
+def main_text(page: str, tree: tuple | float) -> str:
+    """The blocks of a page that the tree takes for main text, joined by one space."""
+    blocks = text_blocks(page)
+    chosen = apply_tree(tree, features(blocks)) >= 0.5 if blocks else []
+    return " ".join(b.text for b, main in zip(blocks, chosen) if main)
+
+
 def extract_text(pages: DataFrame, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """``pages`` with ``main_text``: the page's main blocks in order, joined by one space.
 
@@ -170,12 +187,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", keep: list[str] | Non
 
     def make():
         def extract(pages: pa.Array) -> list[pa.Array]:
-            out = []
-            for page in pages.to_pylist():
-                blocks = text_blocks(page)
-                chosen = apply_tree(tree, features(blocks)) >= 0.5 if blocks else []
-                out.append(" ".join(b.text for b, main in zip(blocks, chosen) if main))
-            return [pa.array(out, pa.string())]
+            return [pa.array([main_text(page, tree) for page in pages.to_pylist()], pa.string())]
 
         return extract
 
