@@ -202,6 +202,18 @@ def test_elements_without_end_tags_hide_no_text(page, text):
     assert main_text(page, fit_tree(*labelled_blocks())) == text
 
 
+def test_names_of_sections_hide_no_text():
+    """Pages are made up for the test."""
+    tree = fit_tree(*labelled_blocks())
+    page = ("<article><h2 id='side-effects'>Side effects</h2><p class='side-effects'>Some were seen.</p><section id='related-work'><h2 id=search>Search</h2><p>Others looked too.</p></section>"
+            "<section id='notice'><p>It was noticed in the end.</p></section>{}</article>")
+    text = "Side effects Some were seen. Search Others looked too. It was noticed in the end."
+    parts = ["class='site-footer'", "class='relatedPosts'", "id='comments'", "id='cookie-banner'", "class='ad-leaderboard'", "role=search", "class='share-buttons'", "id='left_sidebar'"]
+    assert main_text(page.format(""), tree) == text
+    assert [p for p in parts if main_text(page.format(f"<div {p}>Not of the article.</div>"), tree) != text] == []
+    assert main_text("<h2 id='main-results'>Results</h2><p>All of them are good.</p>", tree) == "Results All of them are good."
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.where("false"), spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
     items = spark.createDataFrame([], "item_id string, text string")

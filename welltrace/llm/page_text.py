@@ -26,18 +26,27 @@ _SILENT = frozenset("template noscript svg math iframe object canvas audio video
 #: Elements that stay inside a line of text; all others end the block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold no main text, and words in class, id or role that say the same of any element.
+#: Elements that hold no main text, and words that say the same of any element whose class, id or role is made up of them.
 _ASIDE = frozenset("nav header footer aside form menu dialog".split())
 _ASIDE_WORDS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banners?|nav\w*|menus?|breadcrumbs?|header|masthead|footer|sidebar|side|aside|related|recommend\w*|share|sharing|social|"
-    r"comments?|replies|reply|disqus|cookies?|consent|notices?|alerts?|newsletter|subscribe|signup|login|popup|modal|overlay|widget|search|pagination|pager|complementary|contentinfo|hidden)(?![a-z])", re.I)
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banners?|nav\w*|menus?|breadcrumbs?|header|masthead|footer|sidebar|side|aside|related|recommend\w*|share|sharing|social|"
+    r"comments?|replies|reply|disqus|cookies?|consent|notices?|alerts?|newsletter|subscribe|signup|login|popup|modal|overlay|widgets?|search|pagination|pager|complementary|contentinfo|hidden")
 _MAIN = frozenset(("article", "main"))
-_MAIN_WORDS = re.compile(r"(?<![a-z])(article|main|content|post|entry|story|body)(?![a-z])", re.I)
+_MAIN_WORDS = re.compile(r"article|main|content|post|entry|story|body")
+#: Words that go with those above in the name of a page part, such as "site-header". Any other word makes an id one of its own, such as "side-effects".
+_PART_WORDS = frozenset(
+    "site page global primary secondary left right top bottom upper lower inner outer sticky fixed mobile desktop col column row grid box block bar area region panel pane card "
+    "section container wrapper wrap holder group slot unit list links link items item buttons button icons icon form field input title text message media thread count "
+    "posts articles stories news js id the".split())
+#: Words that also head sections of an article. A class with another word beside them says nothing; as an id they leave it to the counts whether a block is main text.
+_TITLES = frozenset("side related search notice notices share sharing social alert alerts reply replies consent".split())
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<code>" + "|".join(_CODE) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=code)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
 _SILENT_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in _SILENT}
-_MARKED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_MARKED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 #: Layout classes that name what another element holds, such as "with-sidebar".
 _LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
@@ -58,9 +67,21 @@ def _standing(tag: str, attributes: str) -> tuple[bool, bool]:
     """Whether an element is set apart from the main text, and whether it holds it."""
     if tag in ("html", "head", "body"):
         return False, False
-    marks = _LAYOUT.sub("", " ".join(_MARKED.findall(attributes)))
-    aside = tag in _ASIDE or bool(_ASIDE_WORDS.search(marks) or _HIDDEN.search(attributes))
-    return aside, not aside and (tag in _MAIN or bool(_MAIN_WORDS.search(marks)))
+    aside, main = tag in _ASIDE or bool(_HIDDEN.search(attributes)), tag in _MAIN
+    for kind, value in _MARKED.findall(attributes):
+        is_id = kind.lower() == "id"
+        if is_id and tag in _HEADINGS:
+            continue
+        for name in _LAYOUT.sub("", value.strip("\"'")).split():
+            parts = [p.lower() for p in _NAME_PARTS.findall(name)]
+            asides, mains = ([p for p in parts if words.fullmatch(p)] for words in (_ASIDE_WORDS, _MAIN_WORDS))
+            whole = all(p in _PART_WORDS or p in asides or p in mains for p in parts)
+            if is_id:
+                aside |= whole and bool(asides) and not (len(parts) == 1 and parts[0] in _TITLES)
+            else:
+                aside |= any(whole or p not in _TITLES for p in asides)
+            main |= bool(mains) and (whole or not is_id)
+    return aside, main and not aside
 
 
 def text_blocks(page: str) -> list[Block]:
