@@ -13,7 +13,7 @@ from welltrace.llm.decontamination import find_passages
 from welltrace.llm.jobs import LABEL_FROM
 from welltrace.llm.packing import cut_into_pieces, pack_pieces
 from welltrace.llm.quality import fit_quality, score_quality
-from welltrace.llm.similar_texts import group_similar_texts
+from welltrace.llm.similar_texts import drop_similar_texts
 from welltrace.llm.toxicity import fit_toxicity, score_toxicity
 from welltrace.session import fresh_dir
 from welltrace.sources.tables import read_table
@@ -32,10 +32,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of similar ones."""
-    groups = group_similar_texts(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of similar ones, that with the lowest id."""
+    return drop_similar_texts(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from welltrace.llm.packing import cut_into_pieces, pack_pieces
 from welltrace.llm.page_text import extract_text, fit_tree, labelled_blocks, main_text
 from welltrace.llm.quality import fit_quality, score_quality
 from welltrace.llm.sharding import deal_into_shards
-from welltrace.llm.similar_texts import group_similar_texts
+from welltrace.llm.similar_texts import drop_similar_texts, group_similar_texts
 from welltrace.llm.token_counts import count_tokens
 from welltrace.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -103,6 +103,18 @@ def test_similar_texts_equal_brute_force(spark, docs):
     assert got == {k: (len(s), root[k]) for k, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join(words(rng, 80)) for _ in range(4))
+    rows = [(7, a, "x"), (7, a, "x"), (None, a, "x"), (9, a + " end", "x"), (7, b, "x"), (None, c, "x"), (None, c, "y"), (None, d, "x"), (None, d, "x"),
+            (3, "", "x"), (4, None, "x")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    grouped = Counter((r.doc_id, r.component_id) for r in group_similar_texts(table).collect())
+    assert grouped == {(7, 7): 3, (None, 7): 1, (9, 7): 1, (None, None): 4, (3, 3): 1, (4, 4): 1}
+    kept = Counter((r.doc_id, r.text) for r in drop_similar_texts(table).collect())
+    assert kept == dict.fromkeys([(7, a), (7, b), (None, c), (None, d), (3, ""), (4, None)], 1)
+
+
 def test_fingerprints_estimate_likeness_and_merge(spark, docs):
     printed = add_fingerprints(docs)
     rows = {r.doc_id: r.fingerprint for r in printed.collect()}

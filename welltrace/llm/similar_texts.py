@@ -211,13 +211,41 @@ def group_similar_texts(docs: DataFrame, text_col: str = "text", id_col: str = "
     included. Words are runs of anything but ASCII white space, A-Z counting
     as a-z. A text of fewer than ``n`` words has them all as its one shingle.
     Texts without words, and null texts, are linked with nothing. Equal rows
-    stay separate rows. Input columns with the names of the new ones are replaced.
+    stay separate rows. Null ids count only where a component has no other.
+    Input columns with the names of the new ones are replaced.
     """
     docs = docs.drop("n_shingles", "component_id", "set_key")
+    rows, named = _components(docs, text_col, id_col, percent, n)
+    return (rows.join(named, "set_key", "left")
+            .select(*[f"`{c}`" for c in docs.columns if c != text_col], F.col("set_size").alias("n_shingles"),
+                    F.coalesce("component_id", id_col).alias("component_id")))
+
+
+def drop_similar_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", percent: int = 80, n: int = 5) -> DataFrame:
+    """``docs`` with one row of each component of ``group_similar_texts``: one with its lowest id, or any if all ids are null.
+
+    That holds for repeated ids and repeated rows too. Texts without words all stay.
+    """
+    names = [f"`{c}`" for c in docs.columns]
+    # Rows with the same mark are equal in all columns.
+    marked = docs.withColumn("row mark", F.xxhash64(*names, *[F.col(c).isNull() for c in names]))
+    rows, named = _components(marked.select(id_col, "row mark", text_col), text_col, id_col, percent, n)
+    members = (rows.join(named, "set_key").groupBy("root", "row mark")
+               .agg(F.first(id_col).alias("id"), F.count("*").alias("times")))
+    kept = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row mark"))["row mark"].alias("kept mark"))
+    repeated = F.col("row mark") == F.col("kept mark")
+    copies = stored(members.join(kept, "root").where(~repeated | (F.col("times") > 1)).select("row mark", repeated.alias("repeated")), "copies")
+    others = marked.join(copies, "row mark", "left_anti")
+    once = marked.join(copies.where("repeated"), "row mark", "left_semi").dropDuplicates(["row mark"])
+    return others.unionByName(once).select(*names)
+
+
+def _components(docs: DataFrame, text_col: str, id_col: str, percent: int, n: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with size and key of their sets (null without words), and (set_key, root, component_id) of each set."""
     rows = stored(_read_sets(docs, text_col, n, percent).withColumn("row no", F.monotonically_increasing_id()), "sets")
     some = rows.where("set_size > 0")
-    reps = stored(some.groupBy("set_key").agg(F.min(F.struct(F.col(id_col).alias("id"), "row no")).alias("rep"), F.first("set_size").alias("set_size"))
-                  .select("set_key", "set_size", "rep.*"), "distinct-sets")
+    reps = stored(some.groupBy("set_key").agg(F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), "row no")).alias("rep"), F.first("set_size").alias("set_size"))
+                  .select("set_key", "set_size", "rep.id", "rep.`row no`"), "distinct-sets")
 
     # One row for each shingle among the first of a set, if a set of similar size has it there too.
     firsts = some.join(reps.select("row no"), "row no").select("set_key", "set_size", F.posexplode("first_shingles").alias("place", "shingle"))
@@ -243,10 +271,8 @@ def group_similar_texts(docs: DataFrame, text_col: str = "text", id_col: str = "
 
     root = F.coalesce("root", "set_key")
     lowest = reps.join(roots, reps["set_key"] == roots["node"], "left").select("set_key", root.alias("root"), "id")
-    named = lowest.join(lowest.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("set_key", "component_id")
-    return (rows.withColumn("set_key", F.when(F.col("set_size") > 0, F.col("set_key"))).join(named, "set_key", "left")
-            .select(*[f"`{c}`" for c in docs.columns if c != text_col], F.col("set_size").alias("n_shingles"),
-                    F.coalesce("component_id", id_col).alias("component_id")))
+    named = lowest.join(lowest.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("set_key", "root", "component_id")
+    return rows.withColumn("set_key", F.when(F.col("set_size") > 0, F.col("set_key"))), named
 
 
 def _further_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
