@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from welltrace.llm import similar_texts
 from welltrace.llm.decontamination import find_passages
 from welltrace.llm.fingerprints import add_fingerprints, containment, distinct_shingles, merge_fingerprints, resemblance
 from welltrace.llm.licenses import find_licenses
@@ -103,6 +104,36 @@ def test_similar_texts_equal_brute_force(spark, docs):
     assert got == {k: (len(s), root[k]) for k, s in sets.items()}
 
 
+def test_large_candidate_groups_are_searched_in_parts(spark, monkeypatch):
+    """Texts of one template, of which few are linked. Without a sample its shingles aren't known to be frequent."""
+    monkeypatch.setattr(similar_texts, "TREE_ROWS", 40)
+    monkeypatch.setattr(similar_texts, "SAMPLED", 1 << 60)
+    sizes, pair_parts = [], similar_texts._paired_parts
+
+    def watched(rows, percent):
+        dealt = pair_parts(rows, percent)
+        sizes.extend(r["count"] for r in dealt.groupBy("shingle", "a part", "b part").count().collect())
+        return dealt
+
+    monkeypatch.setattr(similar_texts, "_paired_parts", watched)
+    rng = random.Random(6)
+    template, texts = words(rng, 100), []
+    for i in range(250):
+        own = words(rng, 16 + i % 5)
+        texts.append(" ".join(template + own))
+        if i % 10 == 0:
+            texts.append(" ".join(template + own[:-1] + ["other"]))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(sets)))
+    for _ in range(3):
+        for a, b in ((a, b) for a in range(len(sets)) for b in range(a)):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                root[a] = root[b] = min(root[a], root[b])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in group_similar_texts(table).collect()} == dict(enumerate(root))
+    assert sizes and max(sizes) <= 3 * 40 and len(set(root)) > 200
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(4)
     a, b, c, d = (" ".join(words(rng, 80)) for _ in range(4))

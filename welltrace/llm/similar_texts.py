@@ -37,7 +37,7 @@ from .words import SPACED, mix, read_words
 GROUPS = 32
 #: One text in so many is read to tell frequent shingles, of which at most so many are kept. Both only affect speed.
 SAMPLED, FREQUENT = 10, 1_000_000
-#: Sets of one candidate group that share an R-tree.
+#: Sets of one candidate group that share an R-tree, or are looked up together.
 TREE_ROWS = 4_000
 #: Candidate groups up to this size are one leaf, so their pairs are bounded without a tree.
 LEAF_ROWS = 32
@@ -279,8 +279,8 @@ def _further_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, perce
     """Possible links between different components, for each shared shingle.
 
     In each candidate group the largest component needn't be searched within:
-    its sets are only indexed, all others are also looked up. A group beyond
-    ``TREE_ROWS`` is indexed in several trees.
+    its sets are only indexed, all others are also looked up. Groups beyond
+    ``TREE_ROWS`` are dealt into parts, and each pair of parts is searched on its own.
     """
     rooted = (shared.join(roots, shared["set_key"] == roots["node"], "left")
               .select("shingle", "set_key", "set_size", "place", F.coalesce("root", "set_key").alias("root")))
@@ -295,17 +295,40 @@ def _further_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, perce
              .where((F.col("a set_key") < F.col("b set_key")) & (F.col("a root") != F.col("b root")) & _enough(room, F.col("a set_size"), F.col("b set_size"), percent))
              .select(F.col("a set_key").alias("a"), F.col("b set_key").alias("b")).distinct())
 
-    large = rows.where(F.col("held") > LEAF_ROWS).withColumns({
-        "asks": F.col("root") != F.col("main"), "trees": F.ceil(F.col("held") / TREE_ROWS).cast("int")})
-    tree = F.pmod(F.xxhash64("set_key"), F.col("trees")).cast("int")
-    # Sets to look up go to every tree of their group, the others to their own.
-    trees = F.when(F.col("asks"), F.sequence(F.lit(0), F.col("trees") - 1)).otherwise(F.array(tree))
-    dealt = large.withColumn("tree", F.explode(trees)).withColumn("indexed", F.col("tree") == tree)
-    found = (dealt.join(points, "set_key").groupBy("shingle", "tree")
+    found = (_paired_parts(rows.where(F.col("held") > LEAF_ROWS), percent).join(points, "set_key").groupBy("shingle", "a part", "b part")
              .applyInPandas(lambda group: _near_points(group, percent), "a bigint, b bigint"))
     return _bounded(pairs, points, percent).unionByName(found).distinct()
 
 
+def _paired_parts(rows: DataFrame, percent: int) -> DataFrame:
+    """The rows of candidate groups for each pair of parts that can hold links.
+
+    ``asks`` marks the sets to look up, those of "a part"; ``indexed`` marks
+    those of "b part". A part holds about ``TREE_ROWS`` sets at most, so a pair
+    of them fits a task however large the group is.
+    """
+    # In groups of several parts, those hold sets of like size and place, so that their bounds rule out many pairs.
+    band = F.when(F.col("held") > TREE_ROWS, 64 * F.floor(8 * F.log("set_size")) + F.floor(32 * F.col("place") / F.col("set_size"))).otherwise(0)
+    rows = rows.withColumns({"open": F.col("root") != F.col("main"), "band": band.cast("bigint")})
+    several = (rows.where(F.col("held") > TREE_ROWS).groupBy("shingle", "open", "band").count()
+               .select("shingle", "open", "band", F.ceil(F.col("count") / TREE_ROWS).alias("parts")))
+    deal = F.pmod(F.xxhash64("set_key"), F.coalesce("parts", F.lit(1)))
+    # Odd parts are those to look up.
+    rows = (rows.join(several, ["shingle", "open", "band"], "left")
+            .select("shingle", "set_key", "set_size", "place", "root", (2 * (deal * 65_536 + F.col("band")) + F.col("open").cast("int")).alias("part")))
+    parts = rows.groupBy("shingle", "part").agg(F.min("set_size").alias("least"), F.max(F.col("set_size") - F.col("place")).alias("room"))
+    one, other = (parts.select("shingle", *[F.col(c).alias(f"{side} {c}") for c in ("part", "least", "room")]) for side in ("a", "b"))
+    pairs = (one.where("`a part` % 2 = 1").join(other, "shingle").where("`b part` % 2 = 0 OR `a part` <= `b part`")
+             .where(_enough(F.least("a room", "b room"), F.col("a least"), F.col("b least"), percent))
+             .select("shingle", "a part", "b part", F.explode(F.array_distinct(F.array(*[
+                 F.struct(F.col(f"{own} part").alias("part"), F.col(f"{far} least").alias("least"), F.col(f"{far} room").alias("room"))
+                 for own, far in ("ab", "ba")]))).alias("side"))
+             .select("shingle", "a part", "b part", "side.*"))
+    fits = _enough(F.least(F.col("set_size") - F.col("place"), "room"), F.col("set_size"), F.col("least"), percent)
+    return (rows.join(pairs, ["shingle", "part"]).where(fits).drop("least", "room")
+            .withColumns({"asks": F.col("part") == F.col("a part"), "indexed": F.col("part") == F.col("b part")}).drop("part"))
+
+
 def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose counts allow the overlap asked for."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
