@@ -223,6 +223,17 @@ def test_licence_notices(spark):
     assert found[2].likeness == 1 and found[2].license_text == "Released under the MIT license" and found[0].license_text is None
 
 
+def test_licence_notices_among_other_words(spark):
+    """Texts and names are made up for the test."""
+    texts = {"Released under the MIT License. Copyright 2020 Jane Doe.": ["MIT"],
+             "See below for the authors. This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License. Pictures\nare not part of it.": ["CC-BY-SA-4.0"],
+             "Code: SPDX-License-Identifier: Apache-2.0, text: licensed under CC BY 4.0, as ever": ["Apache-2.0", "CC-BY-4.0"],
+             "They said SPDX-License-Identifier: Unheard-Of and went on": [], "The MIT license of the software and the terms of the work": []}
+    found = find_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: r.licenses for r in found} == texts
+    assert found[0].license_text == "Released under the MIT License" and found[0].likeness == 1
+
+
 def test_page_text(spark):
     """Pages are made up for the test."""
     page = ('<body class="with-sidebar"><header><h1>Site</h1></header><nav><a href=x>Home</a></nav><div id="cookie-banner">We use cookies</div><main><article>'
