@@ -234,6 +234,30 @@ def test_licence_notices_among_other_words(spark):
     assert found[0].license_text == "Released under the MIT License" and found[0].likeness == 1
 
 
+def test_full_licence_notices(spark):
+    """Each notice as files carry it: wrapped, in comments, under a made-up name, between other text."""
+    bsd = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+           "* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+           "* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+           "and/or other materials provided with the distribution.",
+           "* Neither the name of Doe Works nor the names of its contributors may be used to endorse or promote products derived from this software without "
+           "specific prior written permission.",
+           'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE '
+           "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER OR CONTRIBUTORS BE "
+           "LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+           "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+           "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."]
+    gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+           "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    notices = {"BSD-3-Clause": "\n\n".join(bsd), "BSD-2-Clause": "\n\n".join(bsd[:3] + bsd[4:]),
+               "GPL-2.0": gnu.format("program", "", 2), "GPL-3.0": gnu.format("program", "", 3), "LGPL-2.1": gnu.format("library", "Lesser ", "2.1"),
+               "LGPL-3.0": gnu.format("program", "Lesser ", 3), "AGPL-3.0": gnu.format("program", "Affero ", 3),
+               "CC0-1.0": "To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to this work."}
+    rows = [(name, "Copyright 2020 Jane Doe\n" + re.sub(r"(.{50}\S*) ", r"\1\n# ", text) + "\nimport os") for name, text in notices.items()]
+    found = {r.name: r.licenses for r in find_licenses(spark.createDataFrame(rows, "name string, text string")).collect()}
+    assert found == {name: [name] for name in notices}
+
+
 def test_page_text(spark):
     """Pages are made up for the test."""
     page = ('<body class="with-sidebar"><header><h1>Site</h1></header><nav><a href=x>Home</a></nav><div id="cookie-banner">We use cookies</div><main><article>'

@@ -114,8 +114,12 @@ def find_licenses(docs: DataFrame, text_col: str = "text", least: float = 0.8, k
                 near = np.flatnonzero((end - first > 1) & (seen[end - 1] - seen[first] >= least / 2 * low.min()))
                 for k in near.tolist():
                     own = np.unique(grams[first[k] : end[k] - 1])
-                    scores = [(2 * np.isin(own, pairs[t]).sum() / (len(own) + sizes[t]), -t)
-                              for t in np.flatnonzero((low <= len(own)) & (len(own) <= high))]
+                    spot = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    spot = spot[known[spot] == own]
+                    if len(spot) < least / (2 - least) * len(own) - 1e-9:
+                        continue
+                    shared = member[:, spot].sum(1)
+                    scores = [(2 * shared[t] / (len(own) + sizes[t]), -t) for t in np.flatnonzero((low <= len(own)) & (len(own) <= high))]
                     score, t = max(scores, default=(0.0, 0))
                     if score >= least:
                         add(row0 + int(rows[k]), -t, score, first[k], end[k])
