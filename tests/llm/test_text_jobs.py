@@ -292,6 +292,38 @@ def test_names_of_sections_hide_no_text():
     assert main_text("<h2 id='main-results'>Results</h2><p>All of them are good.</p>", tree) == "Results All of them are good."
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>One <a href=x title=don't>two</a> three</p><p>It's four</p></article>", "One two three It's four"),
+    ('<article><p>One <img alt="5" tall">two</p></article>', "One two"),
+    ('<article><p>One <span aria-hidden="true">x plus y</span></p></article>', "One x plus y"),
+    ("<header><p>Site</p></header><article><header><h1>Title</h1></header><p>One</p></article>", "Title One"),
+    ("<article><p class='ad-hoc'>One two</p><p class='widget-count'>Three</p></article>", "One two Three"),
+    ("<article><p>One</p><ul><li><a href=x>two</a></li><li>three</li></ul></article>", "One two three"),
+    ("<ul><li><a href=x>Home</a></li><li><a href=y>News</a></li></ul><p>One of several plain paragraphs, without any mark.</p><p>Two</p>",
+     "One of several plain paragraphs, without any mark. Two"),
+])
+def test_text_that_stays(page, text):
+    """Pages are made up for the test."""
+    assert main_text(page, fit_tree(*labelled_blocks())) == text
+
+
+def test_odd_page_tables(spark):
+    page = "<article><p>" + "long text " * 200_000 + "</p></article>"
+    table = spark.createDataFrame([(1, page, "own"), (1, page, "own")], "page_id bigint, html string, main_text string")
+    assert [(r.page_id, len(r.main_text)) for r in extract_text(table).collect()] == [(1, 1_999_999)] * 2
+    assert extract_text(table.where("false")).count() == 0
+
+
+def test_characters_are_told_apart_by_the_token_counter(spark):
+    """A text with the character zero leaves the others as they are."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a _\0 b", "c _ d", "\0", "\0\0", "_", "_\0"]
+    found = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {k: len(tokenizer.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)}
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.where("false"), spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
     items = spark.createDataFrame([], "item_id string, text string")

@@ -57,15 +57,16 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, value: str, held: str)
     """``rows`` with the ``value`` that ``table`` gives for their ``key``, a whole number.
 
     ``held`` says how many rows have each key. Keys of at least a thousandth
-    of all rows, so a thousand at most, are broadcast; their rows are dealt at random.
+    of all rows, so a thousand at most, are broadcast; their rows are dealt at
+    random, as are those with a null key, which get null.
     """
     most = table.agg(F.sum(held)).first()[0] or 0
     common = table.where(F.col(held) * 1000 >= most).where(F.col(held) > 1).select(key, F.struct(value).alias("common value"))
-    spread = F.when(F.col("common value").isNull(), F.col(key)).otherwise(F.xxhash64(F.monotonically_increasing_id()))
+    spread = F.coalesce(F.when(F.col("common value").isNull(), F.col(key)), F.xxhash64(F.monotonically_increasing_id()))
     rare = table.select(F.col(key).alias("rare key"), F.col(value).alias("rare value"))
     found = rows.join(F.broadcast(common), key, "left").withColumn("dealt key", spread)
     return (found.join(rare, F.col("dealt key") == F.col("rare key"), "left")
-            .select(*[f"`{c}`" for c in rows.columns], F.when(F.col("common value").isNotNull(), F.col(f"common value.{value}")).otherwise(F.col("rare value")).alias(value)))
+            .select(*[f"`{c}`" for c in rows.columns], F.when(F.col(key).isNull(), None).when(F.col("common value").isNotNull(), F.col(f"common value.{value}")).otherwise(F.col("rare value")).alias(value)))
 
 
 def _arrow_type(kind: T.DataType) -> pa.DataType:

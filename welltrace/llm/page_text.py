@@ -33,21 +33,23 @@ _ASIDE_WORDS = re.compile(
     r"comments?|replies|reply|disqus|cookies?|consent|notices?|alerts?|newsletter|subscribe|signup|login|popup|modal|overlay|widgets?|search|pagination|pager|complementary|contentinfo|hidden")
 _MAIN = frozenset(("article", "main"))
 _MAIN_WORDS = re.compile(r"article|main|content|post|entry|story|body")
-#: Words that go with those above in the name of a page part, such as "site-header". Any other word makes an id one of its own, such as "side-effects".
+#: Words that go with those above in the name of a page part, such as "site-header". With any other word it names something else, such as "ad-hoc" or "side-effects".
 _PART_WORDS = frozenset(
     "site page global primary secondary left right top bottom upper lower inner outer sticky fixed mobile desktop col column row grid box block bar area region panel pane card "
-    "section container wrapper wrap holder group slot unit list links link items item buttons button icons icon form field input title text message media thread count "
+    "leaderboard section container wrapper wrap holder group slot unit list links link items item buttons button icons icon form field input title text message media thread "
     "posts articles stories news js id the".split())
-#: Words that also head sections of an article. A class with another word beside them says nothing; as an id they leave it to the counts whether a block is main text.
+#: Words that also head sections of an article. As an id they leave it to the counts whether a block is main text.
 _TITLES = frozenset("side related search notice notices share sharing social alert alerts reply replies consent".split())
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Quotes count only where a value begins; elsewhere they are characters like any other.
+_ATTRIBUTES = r"(?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<code>" + "|".join(_CODE) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=code)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<(?P<code>" + "|".join(_CODE) + r")(?=[\s/>])" + _ATTRIBUTES + r">.*?(?:</(?P=code)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>" + _ATTRIBUTES + r")>|<[!?/][^>]*>", re.I | re.S)
 _SILENT_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in _SILENT}
 _MARKED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|display\s*:\s*none", re.I)
 #: Layout classes that name what another element holds, such as "with-sidebar".
 _LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
 _SPACE = re.compile(r"\s+")
@@ -76,10 +78,7 @@ def _standing(tag: str, attributes: str) -> tuple[bool, bool]:
             parts = [p.lower() for p in _NAME_PARTS.findall(name)]
             asides, mains = ([p for p in parts if words.fullmatch(p)] for words in (_ASIDE_WORDS, _MAIN_WORDS))
             whole = all(p in _PART_WORDS or p in asides or p in mains for p in parts)
-            if is_id:
-                aside |= whole and bool(asides) and not (len(parts) == 1 and parts[0] in _TITLES)
-            else:
-                aside |= any(whole or p not in _TITLES for p in asides)
+            aside |= whole and bool(asides) and not (is_id and len(parts) == 1 and parts[0] in _TITLES)
             main |= bool(mains) and (whole or not is_id)
     return aside, main and not aside
 
@@ -136,6 +135,8 @@ def text_blocks(page: str) -> list[Block]:
                 while open_tags and open_tags[-1][0] == tag:
                     open_tags.pop()
             aside, main = _standing(tag, token["attributes"])
+            if tag == "header" and any(t[2] for t in open_tags):  # that of the article, with its title
+                aside = bool(_HIDDEN.search(token["attributes"]))
             if tag not in _INLINE or aside:
                 close_block()
                 open_tags.append((tag, aside, main))
@@ -145,11 +146,15 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """Per block: words and link density of it, the one before and the one after, and where it stands."""
-    has_main = any(b.main and not b.aside for b in blocks)
+    """Per block: words and link density of it, the one before and the one after, whether it is set apart, and ``in_main``.
+
+    That is 1 in an element for the main text, otherwise 0, or 0.5 if the page
+    has no such element, so that counts and link densities have to tell.
+    """
+    elsewhere = 0.0 if any(b.main and not b.aside for b in blocks) else 0.5
     base = np.array([[b.words, b.linked] for b in blocks], float).reshape(-1, 2)
     around = np.pad(base, ((1, 1), (0, 0)))
-    place = np.array([[b.aside, b.main or not has_main] for b in blocks], float).reshape(-1, 2)
+    place = np.array([[b.aside, 1.0 if b.main else elsewhere] for b in blocks], float).reshape(-1, 2)
     return np.hstack([base, around[:-2], around[2:], place])
 
 

@@ -86,7 +86,7 @@ class Pieces:
             at = np.concatenate([[0], np.cumsum([len(texts[k]) for k in block])]).astype(np.int64)
             starts = self._pretokens(points, at)
             ends = np.append(starts[1:], len(points))
-            codes, distinct = pd.factorize(span_hashes(points.astype(np.uint64), starts, ends))
+            codes, distinct = pd.factorize(span_hashes(points.astype(np.uint64) + np.uint64(1), starts, ends))
             example = np.zeros(len(distinct), np.int64)
             example[codes[::-1]] = np.arange(len(codes))[::-1]
             if len(self.known) > _REMEMBERED:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .fingerprints import shingle_hashes
-from .frames import add_text_columns, stored
+from .frames import add_text_columns, look_up, stored
 from .words import SPACED, mix, read_words
 
 #: Groups that the shingles of a set are hashed into.
@@ -136,7 +136,7 @@ def _full_sets(docs: DataFrame, text_col: str, id_col: str, wanted: DataFrame, n
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     read = texts.select(place.alias("at"), "text").mapInArrow(sift, "set_key bigint, shingles binary")
-    return read.dropDuplicates(["set_key"])
+    return read.repartition("set_key").dropDuplicates(["set_key"])
 
 
 def _verify(pairs: DataFrame, reps: DataFrame, docs: DataFrame, text_col: str, id_col: str, percent: int, n: int) -> DataFrame:
@@ -214,11 +214,11 @@ def group_similar_texts(docs: DataFrame, text_col: str = "text", id_col: str = "
     stay separate rows. Null ids count only where a component has no other.
     Input columns with the names of the new ones are replaced.
     """
-    docs = docs.drop("n_shingles", "component_id", "set_key")
-    rows, named = _components(docs, text_col, id_col, percent, n)
-    return (rows.join(named, "set_key", "left")
-            .select(*[f"`{c}`" for c in docs.columns if c != text_col], F.col("set_size").alias("n_shingles"),
-                    F.coalesce("component_id", id_col).alias("component_id")))
+    carried = [f"`{c}`" for c in docs.columns if c not in (text_col, "n_shingles", "component_id")]
+    docs = docs.select(F.struct(*carried).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows, named = _components(docs, "text", "id", percent, n)
+    return look_up(rows, named, "set_key", "component_id", "held").select(
+        "row.*", F.col("set_size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
 def drop_similar_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", percent: int = 80, n: int = 5) -> DataFrame:
@@ -241,11 +241,11 @@ def drop_similar_texts(docs: DataFrame, text_col: str = "text", id_col: str = "d
 
 
 def _components(docs: DataFrame, text_col: str, id_col: str, percent: int, n: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with size and key of their sets (null without words), and (set_key, root, component_id) of each set."""
+    """The rows with size and key of their sets (null without words), and (set_key, root, held, component_id) of each set."""
     rows = stored(_read_sets(docs, text_col, n, percent).withColumn("row no", F.monotonically_increasing_id()), "sets")
     some = rows.where("set_size > 0")
-    reps = stored(some.groupBy("set_key").agg(F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), "row no")).alias("rep"), F.first("set_size").alias("set_size"))
-                  .select("set_key", "set_size", "rep.id", "rep.`row no`"), "distinct-sets")
+    reps = stored(some.groupBy("set_key").agg(F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), "row no")).alias("rep"), F.first("set_size").alias("set_size"),
+                                           F.count("*").alias("held")).select("set_key", "set_size", "held", "rep.id", "rep.`row no`"), "distinct-sets")
 
     # One row for each shingle among the first of a set, if a set of similar size has it there too.
     firsts = some.join(reps.select("row no"), "row no").select("set_key", "set_size", F.posexplode("first_shingles").alias("place", "shingle"))
@@ -270,8 +270,8 @@ def _components(docs: DataFrame, text_col: str, id_col: str, percent: int, n: in
         roots = connected_components(links.unionByName(more))
 
     root = F.coalesce("root", "set_key")
-    lowest = reps.join(roots, reps["set_key"] == roots["node"], "left").select("set_key", root.alias("root"), "id")
-    named = lowest.join(lowest.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("set_key", "root", "component_id")
+    lowest = reps.join(roots, reps["set_key"] == roots["node"], "left").select("set_key", root.alias("root"), "id", "held")
+    named = lowest.join(lowest.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("set_key", "root", "held", "component_id")
     return rows.withColumn("set_key", F.when(F.col("set_size") > 0, F.col("set_key"))), named
 
 

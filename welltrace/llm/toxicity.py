@@ -81,6 +81,23 @@ def read_units(words: Words) -> Units:
     return Units(letters, new, codes, bounds)
 
 
+def join_units(parts: list[Units]) -> Units:
+    """Neighbouring blocks of texts as one, with each distinct string kept once."""
+    sizes = [np.diff(np.append(p.starts, len(p.letters))) for p in parts]
+    keys = [span_hashes(p.letters.astype(np.uint64) + np.uint64(1), p.starts, p.starts + n) for p, n in zip(parts, sizes)]
+    codes, distinct = pd.factorize(np.concatenate(keys))
+    first = np.zeros(len(distinct), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    before = np.cumsum([0, *map(len, keys)])
+    texts = np.cumsum([0, *(len(p.codes) for p in parts)])
+    letters = np.cumsum([0, *(len(p.letters) for p in parts)])
+    starts = np.concatenate([p.starts + at for p, at in zip(parts, letters)])
+    kept = Units(np.concatenate([p.letters for p in parts]), starts, np.zeros(0, int), np.zeros(1, int)).select(first)
+    kept.codes = np.concatenate([codes[p.codes + at] for p, at in zip(parts, before)])
+    kept.bounds = np.concatenate([[0], *(p.bounds[1:] + at for p, at in zip(parts, texts))])
+    return kept
+
+
 def kernel_sums(units: Units, weights: np.ndarray) -> np.ndarray:
     """For each string, the sum of its triples' weights by the kernel; ``weights`` may have several columns."""
     letters, n = units.letters.astype(np.int64), len(units.letters)
@@ -153,12 +170,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 2_000, text_col
     """
     sample = sample_labelled(docs, labels, "toxic", rows, text_col).drop_duplicates("text")
     toxic = sample["y"].to_numpy(float)
-    (_, _, words), = read_words(pa.array(sample["text"], pa.string()), SPACED, most=1 << 40) if len(sample) else [(0, 0, None)]
     prior = float(np.average(toxic, weights=sample["weight"])) if len(sample) else 0.0
     constant = ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 0.0, float(np.log((prior + 1e-6) / (1 - prior + 1e-6))))
-    if words is None:
+    if not len(sample):
         return constant
-    units = read_units(words)
+    units = join_units([read_units(words) for _, _, words in read_words(pa.array(sample["text"], pa.string()), SPACED)])
     of = np.repeat(np.arange(len(sample)), np.diff(units.bounds))
     pairs = np.unique(np.stack([units.codes, of], 1), axis=0)
     in_toxic = np.bincount(pairs[:, 0], toxic[pairs[:, 1]], len(units.starts))

@@ -72,7 +72,7 @@ class Words:
         return mix(total + np.uint64(n)), np.arange(len(total)) + n <= text_end
 
 
-def read_words(texts: pa.Array, word: np.ndarray, most: int = 1 << 21) -> Iterator[tuple[int, int, Words]]:
+def read_words(texts: pa.Array, word: np.ndarray, most: int = 1 << 19) -> Iterator[tuple[int, int, Words]]:
     """Words of the texts in blocks of rows, as (first row, row after the last, words)."""
     letters = np.random.default_rng(_SEED).integers(1, 1 << 63, 256, dtype=np.uint64)
     letters[ord("A") : ord("Z") + 1] = letters[ord("a") : ord("z") + 1]
