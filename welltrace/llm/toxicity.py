@@ -27,6 +27,8 @@ SPAN, DECAY = 6, 0.6
 LANDMARKS = 128
 #: Fits, each with the clean words that the one before took for the most toxic.
 FITS = 4
+#: Strings summed at once for one column of weights, fewer for more columns.
+_SUMMED = 20_000
 _OPEN, _CLOSE, _SKIPPED = 30, 31, 255
 #: Symbol of each byte: a-z, and four classes for the last byte of other letters (like à, like é, like ö or ü, the
 #: rest); others are skipped. Two more mark a word's ends.
@@ -100,6 +102,10 @@ def join_units(parts: list[Units]) -> Units:
 
 def kernel_sums(units: Units, weights: np.ndarray) -> np.ndarray:
     """For each string, the sum of its triples' weights by the kernel; ``weights`` may have several columns."""
+    most = max(500, _SUMMED * len(weights) // weights.size)
+    if len(units.starts) > most:
+        parts = [units.select(np.arange(k, min(k + most, len(units.starts)))) for k in range(0, len(units.starts), most)]
+        return np.concatenate([kernel_sums(part, weights) for part in parts])
     letters, n = units.letters.astype(np.int64), len(units.letters)
     total = np.zeros((n, *weights.shape[1:]), weights.dtype)
     sizes = np.diff(np.append(units.starts, n))
@@ -174,11 +180,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 2_000, text_col
     constant = ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 0.0, float(np.log((prior + 1e-6) / (1 - prior + 1e-6))))
     if not len(sample):
         return constant
-    units = join_units([read_units(words) for _, _, words in read_words(pa.array(sample["text"], pa.string()), SPACED)])
-    of = np.repeat(np.arange(len(sample)), np.diff(units.bounds))
-    pairs = np.unique(np.stack([units.codes, of], 1), axis=0)
-    in_toxic = np.bincount(pairs[:, 0], toxic[pairs[:, 1]], len(units.starts))
-    in_clean = np.bincount(pairs[:, 0], 1 - toxic[pairs[:, 1]], len(units.starts))
+    texts = sample.pop("text")
+    parts = (read_words(pa.array(texts[at : at + 100], pa.string()), SPACED) for at in range(0, len(texts), 100))
+    units = join_units([read_units(words) for part in parts for _, _, words in part])
+    in_toxic, in_clean = np.zeros((2, len(units.starts)))
+    for a, b, label in zip(units.bounds[:-1], units.bounds[1:], toxic):
+        (in_toxic if label else in_clean)[np.unique(units.codes[a:b])] += 1
     telling = np.flatnonzero((in_toxic >= max(3, 0.004 * toxic.sum())) & (in_clean <= 0.02 * in_toxic))
     clean = np.flatnonzero(in_clean > 0)
     if not len(telling) or not len(clean):
