@@ -95,7 +95,7 @@ def test_encode_then_decode_gives_values_back(spark):
 
 
 def test_message_columns_null_what_the_message_rules_reject(spark):
-    from welltrace.functions import message_columns
+    from welltrace.functions import message_columns, parse_message
     # Made-up messages with spellings the message rules do not allow.
     texts = ['{"P-TPT":"-INF","T-TPT":"+Infinity","P-MON-CKP":"Infinity","T-JUS-CKP":-Infinity,"P-JUS-CKGL":"NaN",'
              '"classe_real":2,"timestamp_envio":5}',
@@ -104,7 +104,7 @@ def test_message_columns_null_what_the_message_rules_reject(spark):
              '{"P-TPT":1.0,"timestamp_envio":{"a":1}}',
              '{"P-TPT":1.0,"timestamp_envio":"2026-03-01 10:00:00","note":"\\"P-TPT\\": \\"-INF\\""}']
     df = spark.createDataFrame([(t,) for t in texts], "v string")
-    rows = df.select(*message_columns(F.col("v"))).collect()
+    rows = df.select(parse_message(F.col("v")).alias("m")).select(*message_columns(F.col("m"))).collect()
     first = rows[0]
     assert first["P-TPT"] is None and first["T-TPT"] is None
     assert first["P-MON-CKP"] == math.inf and first["T-JUS-CKP"] == -math.inf

@@ -123,11 +123,11 @@ def test_wide_matrix_matches_cells(spark, folder):
 
 
 def test_monitor_refresh_sections_agree_with_the_jobs(spark, folder):
-    import json
     view = monitoring.monitor_refresh(spark, folder).collect()
+    assert len({(r.section, r.position) for r in view}) == len(view)
     sections = {}
     for row in view:
-        sections.setdefault(row.section, []).append(json.loads(row.payload))
+        sections.setdefault(row.section, []).append(row)
     kpi = monitoring.kpi_summary(spark, folder).first()
     assert sections["kpi"][0]["events"] == kpi.events
     assert len(sections["recent_rows"]) == monitoring.recent_predictions(spark, folder).count()
@@ -147,3 +147,35 @@ def test_quarantine_summary_counts_every_dropped_record(spark, folder):
     assert totals[1] == bad.where(F.col("reason") == "unreadable").count()
     assert totals[2] == bad.where(F.col("reason") == "bad_sensor").count()
     assert summary.where((F.col("dropped_share") < 0) | (F.col("dropped_share") > 1)).count() == 0
+
+
+def test_compacted_log_holds_every_row(spark, folder):
+    dates = monitoring.compact_prediction_log(spark, folder).collect()
+    rows = monitoring.read_prediction_log(spark, folder).withColumn("sent_date", F.to_date("sent_at"))
+    assert {r.sent_date: r.rows for r in dates} == {r.sent_date: r["count"] for r in rows.groupBy("sent_date").count().collect()}
+    assert sum(r.labelled for r in dates) == rows.where("classe_real IS NOT NULL").count()
+
+
+def test_trend_agrees_with_plain_python_and_the_last_batches(spark, folder):
+    batches = {r.batch_id: r for r in monitoring.per_batch_accuracy(spark, folder).collect()}
+    trend = {r.batch_id: r for r in monitoring.accuracy_trend(spark, folder).collect()}
+    ids = sorted(batches)
+    assert sorted(trend) == ids
+    for k, batch in enumerate(ids):
+        window = [batches[b] for b in ids[max(0, k - 49) : k + 1]]
+        row = trend[batch]
+        assert (row.batches, row.events, row.labelled, row.correct) == (len(window), *(sum(r[c] for r in window) for c in ("events", "labelled", "correct")))
+    last = monitoring.last_50_batches_accuracy(spark, folder).first()
+    assert (last.batches, last.events, last.accuracy) == (trend[ids[-1]].batches, trend[ids[-1]].events, trend[ids[-1]].accuracy)
+
+
+def test_class_shares_sum_to_one(spark, folder):
+    shares = monitoring.window_class_share(spark, folder).agg(F.sum("window_share"), F.sum("training_share"), F.sum("window_rows")).first()
+    assert [round(s, 9) for s in shares[:2]] == [1, 1] and shares[2] == monitoring.window_event_count(spark, folder).first().events
+
+
+def test_drift_counts_every_value(spark, folder):
+    drift = messages.sensor_drift(spark, folder).collect()
+    assert len(drift) == 5 and all(0 <= r.distance <= 1 for r in drift)
+    assert {r.training_rows for r in drift} == {readings.clean_training_rows(spark, folder).count()}
+    assert {r.live_rows for r in drift} == {messages.clean_decoded_messages(spark, folder).count()}

@@ -37,6 +37,15 @@ def test_record_folder_round_trip(spark, scratch):
     assert back.where(F.col("key").isNotNull()).count() == 0
 
 
+def test_appended_records_go_on_from_the_last_offset(spark, scratch):
+    values = spark.createDataFrame([(str(i),) for i in range(90)], "value string")
+    for parts in (3, 1, 4):
+        write_topic_files(values.repartition(parts), f"{scratch}/topic")
+    records = spark.read.parquet(f"{scratch}/topic").groupBy("partition").agg(
+        F.count("*").alias("n"), F.countDistinct("offset").alias("offsets"), F.max("offset").alias("last"), F.min("offset").alias("first")).collect()
+    assert sum(r.n for r in records) == 270 and all(r.n == r.offsets == r["last"] + 1 and r["first"] == 0 for r in records)
+
+
 def test_kafka_options_subscribe_from_earliest():
     options = kafka_read_options("broker:9092", "telemetry.raw")
     assert options["subscribe"] == "telemetry.raw"

@@ -1,15 +1,15 @@
 import os
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from welltrace.operators.model import (
     assemble_features,
+    current_version,
     fit_classifier,
     load_model,
-    model_versions,
     save_model,
     scored_classes,
     standard_scaler,
@@ -46,24 +46,33 @@ def test_label_out_of_range_fails(spark):
         fit_classifier(df, label="label", **SMALL_FOREST)
 
 
+def test_infinite_sensors_can_be_learned_from(spark):
+    """Class 2 is told by its highest value, here partly infinite."""
+    df = _separable(spark).withColumn("p_tpt", F.when(F.col("line_no") % 30 == 2, float("inf")).otherwise(F.col("p_tpt")))
+    scored = scored_classes(fit_classifier(df, label="label", **SMALL_FOREST), df)
+    assert scored.where(F.col("prediction") != F.col("label")).count() == 0
+
+
 def test_null_feature_fails_assembly(spark):
     df = _separable(spark).withColumn("p_tpt", F.when(F.col("line_no") == 0, None).otherwise(F.col("p_tpt")))
     with pytest.raises(Exception):
         fit_classifier(df, label="label", **SMALL_FOREST)
 
 
-def test_save_adds_versions_and_load_takes_newest(spark, scratch):
+def test_saving_replaces_the_model_in_one_step(spark, scratch):
     df = _separable(spark)
-    first = fit_classifier(df, label="label", **SMALL_FOREST)
-    swapped = df.withColumn("label", (F.col("label") + 1) % 3)
-    second = fit_classifier(swapped, label="label", **SMALL_FOREST)
+    models = [fit_classifier(df.withColumn("label", (F.col("label") + k) % 3), label="label", **SMALL_FOREST) for k in range(4)]
     path = f"{scratch}/model"
-    save_model(first, path)
-    save_model(second, path)
-    os.makedirs(f"{path}/unfinished-v9999999999999-0")  # as a save that died leaves it
-    assert len(model_versions(spark, path)) == 2
+    for model in models:
+        before = current_version(spark, path)
+        save_model(model, path)
+        assert current_version(spark, path) != before
+        if before:  # a reader that looked just before the change can still load
+            PipelineModel.load(f"{path}/{before}")
+    os.makedirs(f"{path}/v9999999999999-0")  # as a save that died leaves it
+    assert len([name for name in os.listdir(path) if name.startswith("v")]) == 3
     loaded = load_model(spark, path)
-    a = scored_classes(second, df).select("line_no", "prediction").collect()
+    a = scored_classes(models[-1], df).select("line_no", "prediction").collect()
     b = scored_classes(loaded, df).select("line_no", "prediction").collect()
     assert sorted(a) == sorted(b)
 

@@ -74,3 +74,8 @@ def test_quarantine_summary_aggregates_in_the_scan_tasks_first(spark, folder):
     text = plan_text(messages.quarantine_summary(spark, folder))
     assert "partial_count" in text and "PythonUDF" not in text
     assert text.count("+- Exchange") == 1
+
+
+def test_each_message_is_parsed_once(spark, small):
+    plan = messages.clean_decoded_messages(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1

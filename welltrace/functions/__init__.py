@@ -6,6 +6,7 @@ from welltrace.functions.messages import (
     decode_value,
     encode_value,
     message_columns,
+    parse_message,
     message_schema,
 )
 from welltrace.functions.times import parse_send_time, send_time_text
@@ -19,6 +20,7 @@ __all__ = [
     "keyed_bucket",
     "keyed_hash",
     "message_columns",
+    "parse_message",
     "message_schema",
     "parse_send_time",
     "percent_label",

@@ -36,18 +36,25 @@ def decode_value(value: Column, schema: T.StructType | None = None) -> Column:
     value that is not valid UTF-8 or not one JSON object gives a null struct.
     """
     schema = schema or message_schema()
-    return _one_object(F.when(F.is_valid_utf8(value), value.cast("string")), schema)
+    return _only_object(_json_parts(_text(value), schema))
 
 
-def _one_object(text: Column, schema: T.StructType) -> Column:
-    """The struct of a text that is exactly one JSON object, else null.
+def _text(value: Column) -> Column:
+    return F.when(F.is_valid_utf8(value), value.cast("string"))
 
-    The reader stops after the first value, so the text is read as an array
-    that a marker ends: anything after the object shows as a third or
-    unreadable element.
+
+def _json_parts(text: Column, schema: T.StructType) -> Column:
+    """The text read as an array that a marker ends.
+
+    The reader stops after the first value, so anything after the object shows
+    as a third or unreadable element.
     """
     marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())]))
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), marked, _JSON_READ)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), marked, _JSON_READ)
+
+
+def _only_object(parts: Column) -> Column:
+    """The struct of a text that is exactly one JSON object, else null."""
     return F.when((F.size(parts) == 2) & (F.get(parts, 1)["_end"] == 1), F.get(parts, 0).dropFields("_end"))
 
 
@@ -58,9 +65,19 @@ _SIGNED_INFINITY = r'"\s*:\s*"(\+INF|\+Infinity|-INF|-Infinity)"'
 _NOT_A_STRING = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|NaN|[+-]?INF|[+-]?Infinity|[\[{].*)$"
 
 
-def message_columns(value: Column, extra: Sequence[tuple[str, T.DataType]] = (),
+def parse_message(value: Column, extra: Sequence[tuple[str, T.DataType]] = ()) -> Column:
+    """A raw value parsed once, as ``message_columns`` takes it from a column of its own.
+
+    Select it as a generated column: the optimizer copies an ordinary one into
+    every field and filter that uses it, and each copy would parse the value again.
+    """
+    text = _text(value)
+    return F.explode(F.array(F.struct(text.alias("text"), _json_parts(text, message_schema(extra)).alias("parts"))))
+
+
+def message_columns(parsed: Column, extra: Sequence[tuple[str, T.DataType]] = (),
                     table_names: bool = False) -> list[Column]:
-    """The message fields of a raw value as separate columns.
+    """The message fields of a column made by ``parse_message``.
 
     Sensors are named as on the wire, or as in the readings tables with
     ``table_names``; ``extra`` fields follow the seven message fields.
@@ -70,9 +87,7 @@ def message_columns(value: Column, extra: Sequence[tuple[str, T.DataType]] = (),
     a send time that is not a JSON string. Both checks look at the raw
     text only for the rare values that could need them.
     """
-    schema = message_schema(extra)
-    text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    msg = _one_object(text, schema)
+    text, msg = parsed["text"], _only_object(parsed["parts"])
     cols = []
     for s in SENSORS:
         wire = WIRE_NAME[s]

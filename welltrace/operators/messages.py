@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from welltrace.columns import CLASS_TEXT, SEND_TIME, SENSORS, TRUE_CLASS, WIRE_NAME
 from welltrace.functions.codes import class_code
-from welltrace.functions.messages import encode_value, message_columns
+from welltrace.functions.messages import encode_value, message_columns, parse_message
 from welltrace.functions.times import send_time_text
+from welltrace.operators.prepare import present
 
 POSITION = ("partition", "offset")
 
@@ -46,7 +47,25 @@ def decode_messages(records: DataFrame, keep: Sequence[str] = POSITION,
     ``extra`` names further message keys to decode, such as a row key the
     sender added.
     """
-    return records.select(*keep, *message_columns(F.col("value"), extra, table_names=True))
+    parsed = records.select(*keep, parse_message(F.col("value"), extra).alias("parsed message"))
+    return parsed.select(*keep, *message_columns(F.col("parsed message"), extra, table_names=True))
+
+
+def drop_reasons(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
+    """Every record with ``reason``: null when it would be scored, else why it is dropped
+    ('unreadable' when all seven decoded fields are null, else 'bad_sensor')."""
+    decoded = decode_messages(records, keep=keep)
+    all_null = F.coalesce(*(F.col(c).cast("string") for c in (*SENSORS, TRUE_CLASS, SEND_TIME))).isNull()
+    reason = F.when(~present(decoded, SENSORS), F.when(all_null, "unreadable").otherwise("bad_sensor"))
+    return decoded.select(*keep, reason.alias("reason"))
+
+
+def drop_counts(records: DataFrame) -> DataFrame:
+    """Per topic partition: lowest and highest offset, records, those dropped for each reason and those scored."""
+    return drop_reasons(records).groupBy("partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reason") == "unreadable").alias("unreadable"), F.count_if(F.col("reason") == "bad_sensor").alias("bad_sensor"),
+        F.count_if(F.col("reason").isNull()).alias("scored"))
 
 
 def stamp_send_time(df: DataFrame, time: str | None = None, name: str = SEND_TIME) -> DataFrame:

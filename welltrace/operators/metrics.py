@@ -32,8 +32,8 @@ def _ratio(num: Column, den: Column) -> Column:
 
 
 def class_scores(pairs: DataFrame, actual: str, predicted: str, n: str = "n",
-                 name: str = "label") -> DataFrame:
-    """Per class: support, predicted, tp, precision, recall and f1.
+                 name: str = "label", by: Sequence[str] = ()) -> DataFrame:
+    """Per class (and ``by``...): support, predicted, tp, precision, recall and f1.
 
     Each count row contributes once as its true class and once as its
     predicted class, so both margins come from one aggregate, without a
@@ -47,13 +47,13 @@ def class_scores(pairs: DataFrame, actual: str, predicted: str, n: str = "n",
                  F.col(n).cast("bigint").alias("p"), F.lit(0).cast("bigint").alias("tp")),
     ))
     per_class = (pairs.where(F.col(actual).isNotNull() & F.col(predicted).isNotNull())
-                 .select(roles.alias("r"))
-                 .groupBy(F.col("r.c").alias(name))
+                 .select(*by, roles.alias("r"))
+                 .groupBy(*by, F.col("r.c").alias(name))
                  .agg(F.sum("r.s").alias("support"), F.sum("r.p").alias("predicted"),
                       F.sum("r.tp").alias("tp")))
     zero = F.lit(0.0)
     return per_class.select(
-        name, "support", "predicted", "tp",
+        *by, name, "support", "predicted", "tp",
         F.coalesce(_ratio(F.col("tp"), F.col("predicted")), zero).alias("precision"),
         F.coalesce(_ratio(F.col("tp"), F.col("support")), zero).alias("recall"),
         F.coalesce(_ratio(2 * F.col("tp"), F.col("support") + F.col("predicted")), zero).alias("f1"))

@@ -1,10 +1,10 @@
 """The classifier: assemble the sensors, standardize them, fit a random forest.
 
 All three stages are fitted together as one ``PipelineModel``, so scoring
-reuses the training rows' statistics. Saved models are versioned folders
-under one model path: saving adds a newer version and loading takes the
-newest, so a save never deletes an earlier model that a running scorer
-may still be reading.
+reuses the training rows' statistics. A model path holds one current model: a
+small file there names the folder of the model in force. Saving writes a new
+folder, then changes that file in one step, so that whoever loads meanwhile
+gets one whole model, the old or the new.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from welltrace.columns import LABEL, PREDICTION, SENSORS
 from welltrace.operators.prepare import spread
-from welltrace.session import list_dir, path_exists, rename
+from welltrace.session import delete_own, first_line, path_exists, replace_file
+
+#: The file that names the folder of the current model.
+_CURRENT = "current"
 
 # Forest settings of the production model.
 FOREST_DEFAULTS = {
@@ -85,6 +88,14 @@ def random_forest(label: str = LABEL, features: str = "features", num_trees: int
         maxMemoryInMB=max_memory_mb, cacheNodeIds=cache_node_ids)
 
 
+def _finite(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``df`` with infinite values replaced by the highest or lowest finite one of their column."""
+    infinite = [F.abs(f) == float("inf") for f in features]
+    finite = [F.when(~is_infinite, F.col(f)) for f, is_infinite in zip(features, infinite)]
+    found = df.agg(*[F.struct(F.count_if(i).alias("n"), F.min(v).alias("low"), F.max(v).alias("high")) for i, v in zip(infinite, finite)]).first()
+    return df.withColumns({f: F.greatest(F.least(F.col(f), F.lit(r["high"] or 0.0)), F.lit(r["low"] or 0.0)) for f, r in zip(features, found) if r["n"]})
+
+
 def fit_classifier(train: DataFrame, features: Sequence[str] = SENSORS, label: str = LABEL,
                    **forest) -> PipelineModel:
     """Fit assembly, scaling and the forest on ``train`` only.
@@ -93,13 +104,14 @@ def fit_classifier(train: DataFrame, features: Sequence[str] = SENSORS, label: s
     session (round-robin, so no class, well or group of copies lands in
     one task), persisted for the fit (the scaler pass and every tree level read
     it again) and released afterwards. Inputs already split further are
-    not shuffled.
+    not shuffled. An infinite sensor value has no place in the scaling; it counts as the
+    most extreme finite value of its sensor, which puts it on the same side of every split.
     """
     params = {**FOREST_DEFAULTS, **forest}
     stages = [assemble_features(features), standard_scaler(), random_forest(label, **params)]
     data = spread(train.select(*features, label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return Pipeline(stages=stages).fit(data)
+        return Pipeline(stages=stages).fit(_finite(data, features))
     finally:
         data.unpersist()
 
@@ -121,29 +133,38 @@ def scored_classes(model: PipelineModel, df: DataFrame, as_int: bool = True) ->
     return out
 
 
+#: Folders that this process saved, by model path, oldest first.
+_SAVED: dict[str, list[str]] = {}
+
+
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save as a new version under ``path``; returns the version's folder.
+    """Make a model the current one at ``path``, in place of an earlier one; returns its folder.
 
-    The version gets its name once it is complete, so a save that dies
-    midway is never loaded.
+    Of the folders that this process saved there itself, the last two stay:
+    someone may be loading the one just replaced.
     """
+    spark, path = SparkSession.getActiveSession(), path.rstrip("/")
     name = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    version, unfinished = f"{path.rstrip('/')}/{name}", f"{path.rstrip('/')}/unfinished-{name}"
-    model.write().save(unfinished)
-    rename(SparkSession.getActiveSession(), unfinished, version)
-    return version
+    model.write().save(f"{path}/{name}")
+    replace_file(spark, f"{path}/{_CURRENT}", name)
+    saved = _SAVED.setdefault(path, [])
+    saved.append(f"{path}/{name}")
+    while len(saved) > 2:
+        delete_own(spark, saved.pop(0))
+    return f"{path}/{name}"
 
 
-def model_versions(spark: SparkSession, path: str) -> list[str]:
-    """Saved versions under ``path``, oldest first."""
-    return [name for name in list_dir(spark, path) if name.startswith("v")]
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The name of the folder that holds the current model; null when none was saved."""
+    pointer = f"{path.rstrip('/')}/{_CURRENT}"
+    return first_line(spark, pointer) if path_exists(spark, pointer) else None
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load the newest version saved under ``path`` (or a plain saved pipeline)."""
+    """Load the current model saved at ``path`` (or a plain saved pipeline)."""
     if path_exists(spark, f"{path.rstrip('/')}/metadata"):
         return PipelineModel.load(path)
-    versions = model_versions(spark, path)
-    if not versions:
+    version = current_version(spark, path)
+    if version is None:
         raise FileNotFoundError(f"no saved model under {path}")
-    return PipelineModel.load(f"{path.rstrip('/')}/{versions[-1]}")
+    return PipelineModel.load(f"{path.rstrip('/')}/{version}")

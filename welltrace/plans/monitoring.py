@@ -9,14 +9,17 @@ per-batch count table instead of the raw log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from welltrace.columns import BATCH_ID, PREDICTION, SEND_TIME, SENSORS, SENT_AT, TRUE_CLASS
+from welltrace.columns import BATCH_ID, LABEL, PREDICTION, SEND_TIME, SENSORS, SENT_AT, TRUE_CLASS
 from welltrace.operators.metrics import (
     accuracy,
     accuracy_counts,
     class_distribution,
+    class_scores,
     confusion_cells as cells_of,
     confusion_matrix,
     kpi_summary as kpi_of,
@@ -33,8 +36,11 @@ from welltrace.operators.ordering import (
     sensor_series as series_of,
     with_positions,
 )
+from welltrace.operators.prepare import select_available, union_batches
+from welltrace.plans.readings import clean_labelled
+from welltrace.session import inputs_key, shared_dir
+from welltrace.sources.log_store import SENT_DATE, fold_log, stored_counts, stored_rows
 from welltrace.sources.prediction_log import (
-    batch_of,
     log_file_paths,
     log_file_report as report_of,
     parse_log,
@@ -46,6 +52,8 @@ FILES_TABLE = "prediction_files"
 WINDOW_FILES = 50
 # Neighbouring batch ids that one task searches for gaps together.
 GAP_BLOCK = 1000
+VIEW_COLUMNS = ("position", "last_prediction", "last_actual", "events", "accuracy", "accuracy_text", TRUE_CLASS, PREDICTION,
+                "n", "max_n", "strong", "counts", SENT_AT, *SENSORS)
 ROW_COLUMNS = ("path", "line_no", SENT_AT, *SENSORS, PREDICTION, TRUE_CLASS)
 
 
@@ -223,8 +231,51 @@ def log_batch_gaps(spark: SparkSession, folder: str) -> DataFrame:
                     (batches - F.col("lost") - F.col("empty")).alias("unknown")))
 
 
+def _store(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The log's listing and the store of its contents, with all present files taken in."""
+    files, root = log_listing(spark, folder), f"{shared_dir(spark)}/log-stores/{inputs_key(folder)}"
+    fold_log(files, root)
+    return files, root
+
+
+def compact_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold new log files into one table by send date; per date its rows, files, labelled and correct rows."""
+    rows = stored_rows(*_store(spark, folder))
+    return rows.groupBy(SENT_DATE).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("path").alias("files"), F.count(TRUE_CLASS).alias("labelled"),
+        F.count_if(F.col(TRUE_CLASS) == F.col(PREDICTION)).alias("correct"))
+
+
 def _last_batches(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
-    return newest_batch_counts(batch_counts(log_listing(spark, folder)), n)
+    return newest_batch_counts(stored_counts(*_store(spark, folder)), n)
+
+
+def accuracy_trend(spark: SparkSession, folder: str, last: int = 50) -> DataFrame:
+    """Accuracy and weighted F1 over each batch and the ``last`` - 1 before it, from the stored counts.
+
+    Batches are numbered without gaps, and each one's counts are added to those
+    windows that it belongs to, so no task sees the whole history.
+    """
+    counts = stored_counts(*_store(spark, folder))
+    numbered = with_positions(counts.select(BATCH_ID).distinct(), [F.col(BATCH_ID)])
+    ends = F.explode(F.sequence(F.col("position"), F.col("position") + last - 1)).alias("end")
+    windows = (counts.join(numbered, BATCH_ID).select(BATCH_ID, TRUE_CLASS, PREDICTION, "n", ends)
+               .join(numbered.select(F.col(BATCH_ID).alias("last batch"), F.col("position").alias("end")), "end"))
+    figures = windows.groupBy("last batch").agg(F.countDistinct(BATCH_ID).alias("batches"), *accuracy_counts(windows, TRUE_CLASS, PREDICTION, "n"))
+    scores = class_scores(windows, TRUE_CLASS, PREDICTION, by=["last batch"]).groupBy("last batch").agg(
+        (F.sum(F.col("support") * F.col("f1")) / F.sum("support")).alias("weighted_f1"))
+    return figures.join(scores, "last batch", "left").select(
+        F.col("last batch").alias(BATCH_ID), "batches", "events", "labelled", "correct", "accuracy", "weighted_f1")
+
+
+def window_class_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each class's share of the monitoring window's predictions, next to its share of the clean training rows."""
+    window = _window(spark, folder).select(F.col(PREDICTION).alias("classe"), F.lit(1).alias("window"), F.lit(0).alias("training"))
+    training = clean_labelled(spark, folder).select(F.col(LABEL).alias("classe"), F.lit(0).alias("window"), F.lit(1).alias("training"))
+    counts = window.unionAll(training).groupBy("classe").agg(F.sum("window").alias("window_rows"), F.sum("training").alias("training_rows"))
+    everywhere = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # a row per class
+    share = {side: F.try_divide(f"{side}_rows", F.sum(f"{side}_rows").over(everywhere)).alias(f"{side}_share") for side in ("window", "training")}
+    return counts.select("classe", "window_rows", share["window"], "training_rows", share["training"])
 
 
 def last_50_batches_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,35 +298,38 @@ def last_50_batches_class_distribution(spark: SparkSession, folder: str) -> Data
 
 def last_50_batches_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures over the rows of the 50 highest batch ids."""
-    files = log_listing(spark, folder)
-    chosen = highest_batches(batch_counts(files), 50)
-    in_batches = files.withColumn(BATCH_ID, batch_of(F.col("path"))).join(
-        F.broadcast(chosen), BATCH_ID, "left_semi").drop(BATCH_ID)
-    return kpi_of(parse_log(in_batches), send_order_key())
+    files, root = _store(spark, folder)
+    chosen = [r[0] for r in highest_batches(stored_counts(files, root), 50).collect()]
+    return kpi_of(stored_rows(files, root).where(F.col(BATCH_ID).isin(chosen)), send_order_key())
 
 
-def monitor_refresh(spark: SparkSession, folder: str, recent: int = 50, points: int = 300) -> DataFrame:
-    """The whole monitoring view over the newest 50 log files, in one table.
+def monitoring_view(rows: DataFrame, ties: Sequence[str] = ("path", "line_no"), recent: int = 50, points: int = 300) -> DataFrame:
+    """The whole monitoring view over log rows, in one table.
 
-    Columns: section (kpi, class_distribution, confusion_matrix,
-    confusion_cells, recent_rows, sensor_series), position within the
-    section, and the section row as JSON. The window's rows are parsed once
-    and checkpointed; every section derives from them.
+    ``section`` is kpi, class_distribution, confusion_matrix, confusion_cells,
+    recent_rows or sensor_series, ``position`` the row's place there, from 1; columns of other
+    sections are null. A row of the matrix has its ``counts`` by predicted class,
+    ascending. ``ties`` order rows of the same send time. Pass persisted or
+    checkpointed rows: each section reads them.
     """
-    rows = _window(spark, folder).checkpoint(eager=True)
+    def numbered(df: DataFrame, *order: str) -> DataFrame:
+        return df.withColumn("position", F.row_number().over(Window.orderBy(*order)))  # a row per class or pair of classes
+
     pairs = _labelled_pairs(rows)
+    wide = confusion_matrix(pairs, TRUE_CLASS, PREDICTION)
+    counts = F.array(*[F.col(f"`{c}`") for c in wide.columns if c != TRUE_CLASS]).cast("array<bigint>")
     sections = {
-        "kpi": (kpi_of(rows, send_order_key()), None),
-        "class_distribution": (class_distribution(rows, PREDICTION), PREDICTION),
-        "confusion_matrix": (confusion_matrix(pairs, TRUE_CLASS, PREDICTION, prefix="predicted_"), TRUE_CLASS),
-        "confusion_cells": (cells_of(pairs, TRUE_CLASS, PREDICTION), None),
-        "recent_rows": (recent_rows(rows, recent).select("position", *ROW_COLUMNS), "position"),
-        "sensor_series": (series_of(rows, "t_jus_ckp", points), "position"),
+        "kpi": kpi_of(rows, send_order_key(ties=ties)).withColumn("position", F.lit(1)),
+        "class_distribution": numbered(class_distribution(rows, PREDICTION), PREDICTION),
+        "confusion_matrix": numbered(wide.select(TRUE_CLASS, counts.alias("counts")), TRUE_CLASS),
+        "confusion_cells": numbered(cells_of(pairs, TRUE_CLASS, PREDICTION), TRUE_CLASS, PREDICTION),
+        "recent_rows": recent_rows(rows, recent, ties=ties),
+        "sensor_series": series_of(rows, "t_jus_ckp", points, ties=ties),
     }
-    out = None
-    for name, (df, pos) in sections.items():
-        position = F.col(pos).cast("bigint") if pos else F.lit(None).cast("bigint")
-        part = df.select(F.lit(name).alias("section"), position.alias("position"),
-                         F.to_json(F.struct(*df.columns)).alias("payload"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return union_batches(select_available(df, VIEW_COLUMNS).withColumn("section", F.lit(name)) for name, df in sections.items()).select(
+        "section", F.col("position").cast("int").alias("position"), *VIEW_COLUMNS[1:])
+
+
+def monitor_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitoring view over the newest 50 log files, whose rows are parsed once."""
+    return monitoring_view(_window(spark, folder).checkpoint(eager=True))

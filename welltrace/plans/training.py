@@ -15,20 +15,23 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltrace.columns import CLASS_TEXT, LABEL, PREDICTION, SENSORS, TRUE_CLASS
+from welltrace.columns import BATCH_ID, CLASS_TEXT, LABEL, PREDICTION, SENSORS, TRUE_CLASS
+from welltrace.functions.codes import keyed_bucket
 from welltrace.operators.metrics import class_scores, confusion_cells, pair_counts, scores_summary
 from welltrace.operators.model import (
     FOREST_DEFAULTS,
+    current_version,
     fit_classifier,
     load_model,
-    model_versions,
     save_model,
     scored_classes,
 )
-from welltrace.operators.prepare import cast_features, clean_readings, spread
+from welltrace.operators.ordering import highest_batches
+from welltrace.operators.prepare import cast_features, clean_readings, clean_training, spread, union_batches
 from welltrace.operators.sampling import random_split
-from welltrace.plans.readings import REPLAY, clean_labelled, keyed_training_split
+from welltrace.plans.readings import REPLAY, TRAINING, clean_labelled, keyed_training_split
 from welltrace.session import fresh_dir, inputs_key, shared_dir
+from welltrace.sources.prediction_log import parse_log
 from welltrace.sources.tables import read_table
 
 _MODELS: dict[tuple[str, str, str], PipelineModel] = {}
@@ -67,7 +70,7 @@ def saved_classifier(spark: SparkSession, folder: str) -> PipelineModel:
     key = _cache_key(spark, folder, "saved")
     if key not in _MODELS:
         path = classifier_path(spark, folder)
-        if model_versions(spark, path):
+        if current_version(spark, path):
             _MODELS[key] = load_model(spark, path)
         else:
             train_classifier(spark, folder)
@@ -146,16 +149,69 @@ def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return summary.select(F.col("rows").alias("test_rows"), "accuracy", "weighted_f1")
 
 
+def unseen_well_accuracy(spark: SparkSession, folder: str, folds: int = 5, **forest) -> DataFrame:
+    """Accuracy on each well, by a model that saw none of its readings.
+
+    Wells are dealt into folds by a hash of their code. For each fold a model
+    is fitted on all others and predicts it.
+    """
+    readings = cast_features(read_table(spark, folder, TRAINING), SENSORS, CLASS_TEXT, LABEL, keep=["well_code"])
+    clean = clean_training(readings).withColumn("fold", keyed_bucket("well_code", 42, folds))
+    per_fold = {r.fold for r in clean.select("fold").distinct().collect()}
+    wells = []
+    for fold in sorted(per_fold):
+        held = clean.where(F.col("fold") == fold)
+        if len(per_fold) > 1:
+            model = fit_classifier(clean.where(F.col("fold") != fold), **forest)
+            held, correct = scored_classes(model, spread(held)), F.count_if(F.col(PREDICTION) == F.col(LABEL))
+        else:
+            correct = F.lit(None).cast("bigint")
+        wells.append(held.groupBy("well_code", "fold").agg(F.count(F.lit(1)).alias("rows"), correct.alias("correct")).checkpoint(eager=True))
+    if not wells:
+        return spark.createDataFrame([], "well_code string, fold int, rows bigint, correct bigint, accuracy double")
+    return union_batches(wells).withColumn("accuracy", F.col("correct") / F.col("rows"))
+
+
+def retrain_with_live_labels(spark: SparkSession, folder: str, last: int = 50, **forest) -> DataFrame:
+    """Compare the model with one that also learned from the labelled live log, and keep the better one.
+
+    Both are judged on the labelled rows of the newest ``last`` batches, which
+    neither saw. The kept one is saved at a path of its own.
+    """
+    log = parse_log(read_table(spark, folder, "prediction_files"))
+    live = clean_training(log.select(BATCH_ID, *SENSORS, F.col(TRUE_CLASS).alias(LABEL))).checkpoint(eager=True)
+    newest = [r[0] for r in highest_batches(live, last).collect()]
+    test, feedback = (live.where(c).select(*SENSORS, LABEL) for c in (F.col(BATCH_ID).isin(newest), ~F.col(BATCH_ID).isin(newest)))
+    clean = clean_labelled(spark, folder).select(*SENSORS, LABEL)
+    rows, models, n_test = [], {}, test.count()
+    for name, train in (("current", clean), ("retrained", clean.unionByName(feedback))):
+        n = train.count()
+        models[name] = fit_classifier(train, **forest) if n else None
+        accuracy = f1 = None
+        if n:
+            pairs = pair_counts(scored_classes(models[name], spread(test)), LABEL, PREDICTION)
+            _, _, accuracy, f1 = scores_summary(class_scores(pairs, LABEL, PREDICTION)).first()
+        rows.append((name, n, n_test, accuracy, f1))
+    better = rows[1][4] is not None and (rows[0][4] is None or rows[1][4] > rows[0][4])
+    kept = "retrained" if better else "current"
+    if models[kept]:
+        save_model(models[kept], f"{classifier_path(spark, folder)}-live-labels")
+    return spark.createDataFrame([(*row, row[0] == kept) for row in rows],
+                                 "model string, train_rows bigint, test_rows bigint, accuracy double, weighted_f1 double, kept boolean")
+
+
 def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the hold-out model before and after a save and load round trip.
 
+    The model takes the place of another one saved at the same path before.
     Both models score the same rows in one pass: the second scoring is a
     further projection of the first, so no join is needed.
     """
     model = holdout_model(spark, folder)
     path = fresh_dir(spark, "model-round-trip")
-    version = save_model(model, path)
-    reloaded = PipelineModel.load(version)
+    save_model(saved_classifier(spark, folder), path)
+    save_model(model, path)
+    reloaded = load_model(spark, path)
     test = spread(keyed_training_split(spark, folder).where(~F.col("is_train")))
     first = scored_classes(model, test).withColumnRenamed(PREDICTION, "prediction_fitted")
     second = scored_classes(reloaded, first).withColumnRenamed(PREDICTION, "prediction_loaded")

@@ -64,11 +64,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def rename(spark: SparkSession, path: str, new: str) -> None:
-    """Give a file or folder another path on the same file system."""
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new text in one step: readers see the old text or the new, never a part."""
+    fs, target = _fs_and_path(spark, path)
+    _, draft = _fs_and_path(spark, f"{path}-{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    jvm = spark.sparkContext._jvm
+    rename_kind = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename_kind, 1)
+    how[0] = rename_kind.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(draft), fs.makeQualified(target), how)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling code made itself in this process."""
     fs, jpath = _fs_and_path(spark, path)
-    if not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
-        raise OSError(f"cannot rename {path} to {new}")
+    fs.delete(jpath, True)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file; null when it is empty."""
+    fs, jpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:

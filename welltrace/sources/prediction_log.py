@@ -7,8 +7,8 @@ file per row, without a shuffle.
 
 Rules, so that a torn or foreign file never breaks monitoring:
 
-* A log file has a path ending ``/batch_<digits>/part-<name>.csv`` and no
-  ``_temporary`` segment; ``_SUCCESS``, checksum and half-written copies
+* A log file has a path ending ``/batch_<digits>/part-<name>.csv``, the digits
+  fitting a long, and no ``_temporary`` segment; ``_SUCCESS``, checksum and half-written copies
   are not log files.
 * A log file is usable when its bytes are valid UTF-8 and its header line
   holds only known column names (exact case), ``prediction`` among them.
@@ -66,13 +66,13 @@ def read_log_directory_stream(spark: SparkSession, root: str,
 
 
 def is_log_file(path: Column) -> Column:
-    """Whether a listed path is a log part file."""
-    return path.rlike(LOG_FILE_PATTERN) & ~path.rlike("/_temporary(/|$)")
+    """Whether a listed path is a log part file of a batch."""
+    return batch_of(path).isNotNull() & ~path.rlike("/_temporary(/|$)")
 
 
 def batch_of(path: Column) -> Column:
-    """The micro-batch id named by a log file's directory."""
-    return F.regexp_extract(path, LOG_FILE_PATTERN, 1).cast("bigint")
+    """The micro-batch id named by a log file's directory; null for other paths and numbers beyond a long."""
+    return F.regexp_extract(path, LOG_FILE_PATTERN, 1).try_cast("bigint")
 
 
 def log_file_paths(files: DataFrame) -> DataFrame:
