@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from welltrace.sources.tables import read_csv_table
 from welltrace.operators.prepare import (
     cast_features,
     clean_readings,
@@ -77,3 +78,18 @@ def test_labelled_csv_reads_with_table_names(spark, scratch):
 def test_row_count(spark):
     from welltrace.operators.metrics import row_count
     assert row_count(spark.range(7)).first().rows == 7
+
+
+def test_csv_files_bind_by_their_own_headers(spark, scratch):
+    """Readings are made up for the test."""
+    files = {"a": "P-TPT,T-TPT,classe\n1,2,3\n,5,\n", "b": "classe,extra,T-TPT,P-TPT\n3,x,2,1\n", "c": "P-TPT,T-TPT,classe\n", "d": "", "_SUCCESS": "no data"}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    columns = ["T-TPT", "classe", "P-TPT"]
+    rows = [tuple(r) for r in read_csv_table(spark, scratch, columns).collect()]
+    assert sorted(rows, key=str) == sorted([("2", "3", "1"), ("5", None, None), ("2", "3", "1")], key=str)
+    assert read_csv_table(spark, f"{scratch}/b", columns).first()["T-TPT"] == "2"
+    assert sorted(read_csv_table(spark, scratch).columns) == ["P-TPT", "T-TPT", "classe", "extra"]
+    with pytest.raises(ValueError, match="extra"):
+        read_csv_table(spark, scratch, ["P-TPT", "extra"])

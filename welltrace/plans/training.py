@@ -15,9 +15,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltrace.columns import BATCH_ID, CLASS_TEXT, LABEL, PREDICTION, SENSORS, TRUE_CLASS
+from welltrace.columns import BATCH_ID, CLASS_TEXT, LABEL, PREDICTION, SENSORS, TRUE_CLASS, WIRE_SENSORS
 from welltrace.functions.codes import keyed_bucket
-from welltrace.operators.metrics import class_scores, confusion_cells, pair_counts, scores_summary
+from welltrace.operators.messages import encode_messages
+from welltrace.operators.metrics import accuracy, class_scores, confusion_cells, pair_counts, scores_summary
 from welltrace.operators.model import (
     FOREST_DEFAULTS,
     current_version,
@@ -32,7 +33,9 @@ from welltrace.operators.sampling import random_split
 from welltrace.plans.readings import REPLAY, TRAINING, clean_labelled, keyed_training_split
 from welltrace.session import fresh_dir, inputs_key, shared_dir
 from welltrace.sources.prediction_log import parse_log
-from welltrace.sources.tables import read_table
+from welltrace.sources.tables import read_labelled_csv, read_table
+from welltrace.sources.topic import RECORD_SCHEMA, write_topic_files
+from welltrace.streaming.scoring import score_messages
 
 _MODELS: dict[tuple[str, str, str], PipelineModel] = {}
 
@@ -81,17 +84,25 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on a seeded random 80% of the clean rows, save, and evaluate on the rest.
 
     One row: clean_rows, train_rows, test_rows, accuracy and weighted_f1
-    on the test rows. The split is persisted for the fit; the test rows
+    on the test rows.
+    """
+    report, model = fit_and_report(clean_labelled(spark, folder), classifier_path(spark, folder))
+    _MODELS[_cache_key(spark, folder, "saved")] = model
+    return report
+
+
+def fit_and_report(clean: DataFrame, path: str, **forest) -> tuple[DataFrame, PipelineModel]:
+    """Fit on a seeded random 80% of clean labelled rows, save at ``path`` and evaluate on the rest.
+
+    The split is persisted for the fit; the test rows
     are scored once and reduced to counts per (label, prediction), and the
     split sizes are counted without scoring. The report is one aggregate
     over the union of those two small tables, so no join is needed.
     """
-    clean = clean_labelled(spark, folder)
     split = random_split(clean, 0.8, 42).persist()
     try:
-        model = fit_classifier(split.where("is_train"))
-        save_model(model, classifier_path(spark, folder))
-        _MODELS[_cache_key(spark, folder, "saved")] = model
+        model = fit_classifier(split.where("is_train"), **forest)
+        save_model(model, path)
         test = spread(split.where(~F.col("is_train")))
         pairs = pair_counts(scored_classes(model, test), LABEL, PREDICTION).checkpoint(eager=True)
         sizes = split.groupBy("is_train").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
@@ -111,7 +122,7 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
         .alias("weighted_f1"))
     return report.select("clean_rows", "train_rows",
                          (F.col("clean_rows") - F.col("train_rows")).alias("test_rows"),
-                         "accuracy", "weighted_f1")
+                         "accuracy", "weighted_f1"), model
 
 
 def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,6 +229,27 @@ def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     return second.select("line_no", "prediction_fitted", "prediction_loaded")
 
 
+def train_and_replay_csv(spark: SparkSession, training: str, replay: str, run: str, **forest) -> DataFrame:
+    """Train on one labelled CSV data set, replay another as messages, score them and report accuracy.
+
+    Both need the five sensors and the class under their wire names, in any
+    order of columns. Each replay record is sent once, with the time of sending.
+    Model and topic are kept under the folder ``run``. One row: clean_rows, test_accuracy, messages,
+    scored, labelled and live_accuracy.
+    """
+    columns = [*WIRE_SENSORS, CLASS_TEXT]
+    learned, sent = (read_labelled_csv(spark, path, columns) for path in (training, replay))
+    report, _ = fit_and_report(clean_training(cast_features(learned)), f"{run}/model", **forest)
+    readings = cast_features(sent, SENSORS, CLASS_TEXT, CLASS_TEXT)
+    write_topic_files(encode_messages(readings, time=None, nan_for_null=True, keep_nulls=True), f"{run}/topic")
+    topic = spark.read.schema(RECORD_SCHEMA).parquet(f"{run}/topic")
+    live = accuracy(score_messages(topic, load_model(spark, f"{run}/model")), TRUE_CLASS, PREDICTION).first()
+    tested = report.first()
+    return spark.createDataFrame(
+        [(tested["clean_rows"], tested["accuracy"], topic.count(), live["events"], live["labelled"], live["accuracy"])],
+        "clean_rows bigint, test_accuracy double, messages bigint, scored bigint, labelled bigint, live_accuracy double")
+
+
 def replay_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Replay rows typed like the training rows, the label named as on the wire."""
     raw = read_table(spark, folder, REPLAY)
