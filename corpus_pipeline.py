@@ -6,7 +6,9 @@ before it kept. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltrace.llm.decontamination import find_passages
@@ -19,27 +21,36 @@ from welltrace.session import fresh_dir
 from welltrace.sources.tables import read_table
 
 
+def _where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents that meet a condition on what ``judge`` adds to them.
+
+    Their columns are called "own ..." meanwhile, so that none is taken for a result.
+    """
+    judged = judge(docs.toDF(*[f"own {c}" for c in docs.columns]))
+    return judged.where(condition).select(*[F.col(f"own {c}").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that the toxicity model rejects."""
+    """Leave out documents that the toxicity model rejects; null and empty texts stay."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, model).where(F.col("score") < LABEL_FROM).select(*docs.columns)
+    return _where(docs, lambda rows: score_toxicity(rows, model, "own text"), F.col("score") < LABEL_FROM)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that the quality model rejects."""
+    """Leave out documents that the quality model rejects; null texts count as empty ones."""
     model = fit_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, model).where(F.col("score") >= LABEL_FROM).select(*docs.columns)
+    return _where(docs, lambda rows: score_quality(rows, model, "own text"), F.col("score") >= LABEL_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of similar ones, that with the lowest id."""
+    """Keep one document of each group of similar ones, that with the lowest id; all without words stay."""
     return drop_similar_texts(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that hold a passage of a benchmark item."""
-    found = find_passages(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("shared_items") == 0).select(*docs.columns)
+    """Leave out documents that hold a passage of a benchmark item; null texts hold none."""
+    items = read_table(spark, folder, "benchmark")
+    return _where(docs, lambda rows: find_passages(rows, items, "own text"), F.size("shared_items") == 0)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

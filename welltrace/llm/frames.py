@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,14 +31,18 @@ def add_text_columns(
     names = [c for c in (df.columns if keep is None else keep) if c not in new.names]
     schema = T.StructType([df.schema[c] for c in names] + new.fields)
     types = [_arrow_type(f.dataType) for f in new.fields]
-    given = df.select(*[f"`{c}`" for c in names], df[text_col].cast("string").alias("text to read"))
+    given = df.select(*[f"`{c}`" for c in names])
+    text_at = names.index(text_col) if text_col in names and df.schema[text_col].dataType == T.StringType() else len(names)
+    if text_at == len(names):
+        given = df.select(*[f"`{c}`" for c in names], df[text_col].cast("string").alias("text to read"))
+    send_small_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
             if batch.num_rows:
                 columns = [batch.column(i) for i in range(len(names))]
-                made = compute(batch.column(len(names)).fill_null(""))
+                made = compute(batch.column(text_at).fill_null(""))
                 made = [a if isinstance(a, pa.Array) else pa.array(a) for a in made]
                 made = [a if a.type == t else a.cast(t) for a, t in zip(made, types)]
                 yield pa.RecordBatch.from_arrays(columns + made, names=names + new.names)
@@ -46,6 +50,16 @@ def add_text_columns(
     return given.mapInArrow(run, schema)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have whole texts sent to Python a thousand at a time, unless the session has its own limit.
+
+    Each task holds a batch several times over, in the JVM and in Python.
+    """
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(limit) == "10000":  # Spark's default
+        spark.conf.set(limit, "1000")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read from there, which cuts its lineage."""
     path = fresh_dir(df.sparkSession, name)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import stored
+from .frames import send_small_batches, stored
 from .pieces import Pieces
 
 #: About as many pieces of one length are ranked together by one task.
@@ -28,24 +28,23 @@ _RANKED_TOGETHER = 50_000
 
 
 class Placement(NamedTuple):
-    """Pieces ``rank .. rank + count - 1`` of a group go to sequences ``sequence ..``, each at ``offset``."""
+    """Pieces ``rank .. rank + count - 1`` of a length go to sequences ``sequence ..``, each at ``offset``."""
 
     length: int
-    group: int
     rank: int
     count: int
     sequence: int
     offset: int
 
 
-def plan_packs(histogram: Iterable[tuple[int, int, int]], size: int) -> list[Placement]:
-    """Where the pieces go, given (length, group, count) of the pieces; no length is above ``size``.
+def plan_packs(histogram: Iterable[tuple[int, int]], size: int) -> list[Placement]:
+    """Where the pieces go, given (length, count) of the pieces; no length is above ``size``.
 
     Patterns are kept as ranges of sequences with the same fill, the emptiest
     range coming next.
     """
     placements, packs, sequences = [], [], 0
-    for length, group, left in sorted(histogram, reverse=True):
+    for length, left in sorted(histogram, reverse=True):
         rank = 0
         while left:
             if packs and packs[0][0] + length <= size:
@@ -56,7 +55,7 @@ def plan_packs(histogram: Iterable[tuple[int, int, int]], size: int) -> list[Pla
             else:
                 fill, first, taken = 0, sequences, left
                 sequences += left
-            placements.append(Placement(length, group, rank, taken, first, fill))
+            placements.append(Placement(length, rank, taken, first, fill))
             if fill + length < size:
                 heapq.heappush(packs, (fill + length, first, taken))
             rank, left = rank + taken, left - taken
@@ -97,6 +96,7 @@ def cut_into_pieces(
                 made = [pa.array(x, pa.int64()) for x in (starts, lengths, totals)]
                 yield pa.RecordBatch.from_arrays([*kept, *made, pa.array(found, pa.binary())], names=names)
 
+    send_small_batches(docs.sparkSession)
     return docs.select(*[f"`{c}`" for c in keep], docs[text_col].cast("string").alias("text to cut")).mapInArrow(cut, schema)
 
 
@@ -111,21 +111,20 @@ def pack_pieces(pieces: DataFrame, size: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
     numbered = stored(pieces.withColumn("piece no", F.monotonically_increasing_id()), "pieces")
-    counts = dict(numbered.groupBy("length").count().collect())  # a row per length
-    full = -(-counts.get(size, 1) // _RANKED_TOGETHER)
-    rest = -(-max([1, *(n for k, n in counts.items() if k != size)]) // _RANKED_TOGETHER)
-    groups = F.when(F.col("length") == size, full).otherwise(rest)
-    grouped = numbered.withColumn("piece group", F.pmod(F.xxhash64("piece no"), groups).cast("int"))
-    histogram = grouped.groupBy("length", "piece group").count().collect()
-    plan = spark.createDataFrame(
-        [tuple(p) for p in plan_packs(histogram, size)],
-        "length bigint, `piece group` int, first bigint, count bigint, sequence bigint, offset bigint")
-    ranked = grouped.withColumn(
-        "piece rank", F.row_number().over(Window.partitionBy("length", "piece group").orderBy("piece no")) - 1)
-    # The plan has a few rows for each length and group, whatever the documents.
+    counts = numbered.groupBy("length").count().collect()  # a row per length
+    groups = spark.createDataFrame([(n, -(-count // _RANKED_TOGETHER)) for n, count in counts], "length bigint, `piece groups` bigint")
+    grouped = numbered.join(F.broadcast(groups), "length").withColumn("piece group", F.pmod(F.xxhash64("piece no"), "piece groups"))
+    # Pieces are ranked within each group, and the groups before it are added.
+    by_group = ["length", "piece group"]
+    before = Window.partitionBy("length").orderBy("piece group").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = grouped.groupBy(by_group).count().select(*by_group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ranks before"))
+    local = F.row_number().over(Window.partitionBy(*by_group).orderBy("piece no")) - 1
+    ranked = grouped.withColumn("piece rank", local).join(shifts, by_group).withColumn("piece rank", F.col("piece rank") + F.col("ranks before"))
+    # The plan has a few rows for each length, whatever the documents.
+    plan = spark.createDataFrame([tuple(p) for p in plan_packs(counts, size)], "length bigint, first bigint, count bigint, sequence bigint, offset bigint")
     placed = ranked.join(
         F.broadcast(plan.withColumnsRenamed({c: f"plan {c}" for c in plan.columns})),
-        (F.col("length") == F.col("plan length")) & (F.col("piece group") == F.col("plan piece group"))
+        (F.col("length") == F.col("plan length"))
         & (F.col("piece rank") >= F.col("plan first")) & (F.col("piece rank") < F.col("plan first") + F.col("plan count")))
     return placed.select(
         *[f"`{c}`" for c in pieces.columns],
