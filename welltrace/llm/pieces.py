@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from .frames import blocks
 from .words import span_hashes
 
 #: Pre-tokens whose pieces a task remembers before it starts afresh.
-_REMEMBERED = 200_000
+_REMEMBERED = 300_000
 _OTHER, _LETTER, _NUMBER, _SPACE, _UNSEEN = range(5)
 #: Endings that byte-level BPE splits off as pre-tokens of their own.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -41,7 +41,7 @@ class Pieces:
         self.by_pretoken = (cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut["add_prefix_space"]
                             and not spec["normalizer"] and spec["model"]["type"] == "BPE" and not spec["truncation"] and not spec["padding"])
         self.classes = np.full(0x110000, _UNSEEN, np.uint8)
-        self.known: dict[int, int | list[int]] = {}
+        self.known: dict[int, int | bytes] = {}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(printable)]
         self.letters = {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)}
@@ -59,9 +59,9 @@ class Pieces:
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(texts)
-        for rows, codes, pieces, bounds in self._read(texts, lambda found: [t.id for t in found]):
-            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-            flat = np.fromiter(chain.from_iterable(pieces), np.uint32, sizes.sum())
+        for rows, codes, pieces, bounds in self._read(texts, lambda found: array("I", [t.id for t in found]).tobytes()):
+            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+            flat = np.frombuffer(b"".join(pieces), np.uint32)
             length = sizes[codes]
             ends = np.concatenate([[0], np.cumsum(length)])
             ids = flat[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], length) + np.arange(ends[-1])]
@@ -91,13 +91,12 @@ class Pieces:
             example[codes[::-1]] = np.arange(len(codes))[::-1]
             if len(self.known) > _REMEMBERED:
                 self.known.clear()
-            pieces = []
-            for key, a, b in zip(distinct.tolist(), starts[example].tolist(), ends[example].tolist()):
-                value = self.known.get(key)
-                if value is None:
-                    found = self.tokenizer.model.tokenize(text[a:b].encode().decode("latin-1").translate(self.letters))
-                    value = self.known[key] = worth(found)
-                pieces.append(value)
+            keys = distinct.tolist()
+            pieces = list(map(self.known.get, keys))
+            new = [k for k, value in enumerate(pieces) if value is None]
+            for k, a, b in zip(new, starts[example[new]].tolist(), ends[example[new]].tolist()):
+                found = self.tokenizer.model.tokenize(text[a:b].encode().decode("latin-1").translate(self.letters))
+                pieces[k] = self.known[keys[k]] = worth(found)
             yield block, codes, pieces, np.searchsorted(starts, at)
 
     def _pretokens(self, points: np.ndarray, at: np.ndarray) -> np.ndarray:

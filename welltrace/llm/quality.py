@@ -56,7 +56,7 @@ def features(words: Words, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _read(texts: pa.Array):
     """Features of the texts in blocks."""
     sizes = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
-    for first, last, words in read_words(texts, SPACED):
+    for first, last, words in read_words(texts, SPACED, most=1 << 17):
         yield features(words, sizes[first : last + 1] - sizes[first])
 
 
@@ -92,7 +92,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 1_500, epochs: i
     for found, at in _read(texts):
         for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
             bucket, count = np.unique(found[a:b], return_counts=True)
-            bags.append((bucket, (count / max(1, b - a)).astype(np.float32)))
+            bags.append((bucket.astype(np.uint16), (count / max(1, b - a)).astype(np.float32)))  # BUCKETS fit 16 bits
     draw = np.random.default_rng(11)
     vectors = draw.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32)
     layer = np.zeros((WIDTH, 2), np.float32)
