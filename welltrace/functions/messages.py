@@ -112,3 +112,31 @@ def encode_value(fields: Sequence[Column], keep_nulls: bool = False) -> Column:
     """
     options = {"ignoreNullFields": "false"} if keep_nulls else {}
     return F.regexp_replace(F.to_json(F.struct(*fields), options), '":"(NaN|-?Infinity)"', '":$1')
+
+
+_NUMBER = r"^\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$"
+
+
+def object_fields(value: Column) -> Column:
+    """The fields of a message as a map of texts; null unless the value is exactly one JSON object.
+
+    Select it as a generated column, like ``parse_message``.
+    """
+    parts = F.from_json(F.concat(F.lit("["), _text(value), F.lit(',{"_end":1}]')), "array<map<string,string>>", _JSON_READ)
+    whole = (F.size(parts) == 2) & (F.try_element_at(F.get(parts, 1), F.lit("_end")) == "1")
+    return F.explode(F.array(F.when(whole, F.get(parts, 0))))
+
+
+def repaired_sensor(fields: Column, sensor: str) -> Column:
+    """A sensor's value from ``object_fields``, also if it was sent as text or under a key in other case.
+
+    Such a key counts only if the exact one is absent and no other is like it. Null
+    when there is no number.
+    """
+    name = WIRE_NAME[sensor]
+    exact = F.filter(F.map_entries(fields), lambda e: e["key"] == name)
+    alike = F.filter(F.map_entries(fields), lambda e: F.lower(e["key"]) == name.lower())
+    text = F.when(F.size(exact) > 0, F.try_element_at(exact, F.lit(-1))["value"]).when(F.size(alike) == 1, F.get(alike, 0)["value"])
+    # Bare infinities come with quotes, quoted ones without; of these, only the positive one is valid.
+    return (F.when(text.isin("Infinity", '"Infinity"'), F.lit(float("inf"))).when(text == '"-Infinity"', F.lit(float("-inf")))
+            .otherwise(F.regexp_extract(text, _NUMBER, 1).try_cast("double")))

@@ -25,3 +25,13 @@ def parse_send_time(text: Column) -> Column:
     """
     normal = F.regexp_replace(text, "T", " ")
     return F.when(text.rlike(_SHAPE), normal.try_cast("timestamp_ntz"))
+
+
+def hour_of(ts: Column) -> Column:
+    """The clock hour of a TIMESTAMP_NTZ, whatever the session's time zone."""
+    return F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
+def utc_micros(ts: Column, zone: str = "+00:00") -> Column:
+    """Microseconds since 1970 of a TIMESTAMP_NTZ that was read off a clock in ``zone``, an offset from UTC."""
+    return F.unix_micros(F.concat(ts.cast("string"), F.lit(zone)).cast("timestamp"))

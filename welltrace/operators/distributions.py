@@ -52,3 +52,17 @@ def compare_distributions(df: DataFrame, key: str, value: str, side: Column) ->
         *[F.max(rows[s]).alias(f"{s}_rows") for s in sides],
         *[F.min(F.when((2 * held[s] >= rows[s]) & (rows[s] > 0), F.col(value))).alias(f"{s}_median") for s in sides],
         F.max(F.abs(share["left"] - share["right"])).alias("distance"))
+
+
+def percentiles(df: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
+    """Per ``key``: ``rows``, and for each percentage the lowest value that so many rows don't exceed (``p50``, ...).
+
+    Exact, also where one key holds most of the rows. Neither column may be null.
+    """
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("n")).withColumn("upto", F.col("n"))
+    summed = running_totals(counts, [key, value], ["upto"])
+    # Totals run on over the keys, so what earlier keys hold is taken off.
+    ends = summed.groupBy(key).agg(F.sum("n").alias("rows"), F.max("upto").alias("end"))
+    held = F.col("upto") - F.col("end") + F.col("rows")
+    return summed.join(ends, key).groupBy(key).agg(
+        F.max("rows").alias("rows"), *[F.min(F.when(100 * held >= p * F.col("rows"), F.col(value))).alias(f"p{p}") for p in percents])

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from welltrace.columns import BATCH_ID, LABEL, PREDICTION, SEND_TIME, SENSORS, SENT_AT, TRUE_CLASS
+from welltrace.functions.times import hour_of, utc_micros
+from welltrace.operators.distributions import percentiles
 from welltrace.operators.metrics import (
     accuracy,
     accuracy_counts,
@@ -202,6 +204,17 @@ def per_batch_accuracy(spark: SparkSession, folder: str) -> DataFrame:
         "accuracy", F.when(F.col("labelled") > 0, F.col("correct") / F.col("labelled")))
 
 
+def prediction_latency(spark: SparkSession, folder: str, zone: str = "-03:00") -> DataFrame:
+    """Per hour of sending: log rows, and the seconds from sending a reading to the writing of its log file.
+
+    Send times are those of a clock in ``zone``. Rows without a valid one are left out.
+    """
+    rows = parse_log(log_listing(spark, folder), keep=["modificationTime"]).where(F.col(SENT_AT).isNotNull())
+    latency = F.unix_micros("modificationTime") - utc_micros(F.col(SENT_AT), zone)
+    found = percentiles(rows.select(hour_of(F.col(SENT_AT)).alias("sent_hour"), latency.alias("latency")), "sent_hour", "latency", (50, 99, 100))
+    return found.select("sent_hour", "rows", *[(F.col(p) / 1e6).alias(name) for p, name in (("p50", "median_s"), ("p99", "p99_s"), ("p100", "max_s"))])
+
+
 def log_batch_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of batch ids missing between the log's lowest and highest batch.
 

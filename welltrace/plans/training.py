@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from welltrace.columns import BATCH_ID, CLASS_TEXT, LABEL, PREDICTION, SENSORS, TRUE_CLASS, WIRE_SENSORS
 from welltrace.functions.codes import keyed_bucket
+from welltrace.functions.times import utc_micros
 from welltrace.operators.messages import encode_messages
 from welltrace.operators.metrics import accuracy, class_scores, confusion_cells, pair_counts, scores_summary
 from welltrace.operators.model import (
@@ -29,6 +30,7 @@ from welltrace.operators.model import (
 )
 from welltrace.operators.ordering import highest_batches
 from welltrace.operators.prepare import cast_features, clean_readings, clean_training, spread, union_batches
+from welltrace.operators.runs import with_run_start
 from welltrace.operators.sampling import random_split
 from welltrace.plans.readings import REPLAY, TRAINING, clean_labelled, keyed_training_split
 from welltrace.session import fresh_dir, inputs_key, shared_dir
@@ -68,6 +70,14 @@ def holdout_model(spark: SparkSession, folder: str) -> PipelineModel:
     return _MODELS[key]
 
 
+def full_classifier(spark: SparkSession, folder: str) -> PipelineModel:
+    """The classifier fitted on all clean rows, none held back (fitted once per session)."""
+    key = _cache_key(spark, folder, "full")
+    if key not in _MODELS:
+        _MODELS[key] = fit_classifier(clean_labelled(spark, folder))
+    return _MODELS[key]
+
+
 def saved_classifier(spark: SparkSession, folder: str) -> PipelineModel:
     """The production model, loaded once; trained and saved first if none exists."""
     key = _cache_key(spark, folder, "saved")
@@ -160,29 +170,54 @@ def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return summary.select(F.col("rows").alias("test_rows"), "accuracy", "weighted_f1")
 
 
-def unseen_well_accuracy(spark: SparkSession, folder: str, folds: int = 5, **forest) -> DataFrame:
-    """Accuracy on each well, by a model that saw none of its readings.
+def _unseen_well_predictions(spark: SparkSession, folder: str, folds: int, **forest) -> list[DataFrame]:
+    """The clean rows in folds of whole wells, each predicted by a model fitted on all other folds.
 
-    Wells are dealt into folds by a hash of their code. For each fold a model
-    is fitted on all others and predicts it.
+    Wells are dealt by a hash of their code. With a single fold, predictions are null.
     """
-    readings = cast_features(read_table(spark, folder, TRAINING), SENSORS, CLASS_TEXT, LABEL, keep=["well_code"])
+    readings = cast_features(read_table(spark, folder, TRAINING), SENSORS, CLASS_TEXT, LABEL, keep=["well_code", "measured_at"])
     clean = clean_training(readings).withColumn("fold", keyed_bucket("well_code", 42, folds))
-    per_fold = {r.fold for r in clean.select("fold").distinct().collect()}
-    wells = []
-    for fold in sorted(per_fold):
-        held = clean.where(F.col("fold") == fold)
-        if len(per_fold) > 1:
-            model = fit_classifier(clean.where(F.col("fold") != fold), **forest)
-            held, correct = scored_classes(model, spread(held)), F.count_if(F.col(PREDICTION) == F.col(LABEL))
-        else:
-            correct = F.lit(None).cast("bigint")
-        wells.append(held.groupBy("well_code", "fold").agg(F.count(F.lit(1)).alias("rows"), correct.alias("correct")).checkpoint(eager=True))
+    present = sorted(r.fold for r in clean.select("fold").distinct().collect())
+    if len(present) < 2:
+        return [clean.withColumn(PREDICTION, F.lit(None).cast("int"))] if present else []
+    parts = []
+    for fold in present:
+        key = _cache_key(spark, folder, f"wells {fold} of {folds} {sorted(forest.items())}")
+        if key not in _MODELS:
+            _MODELS[key] = fit_classifier(clean.where(F.col("fold") != fold), **forest)
+        parts.append(scored_classes(_MODELS[key], spread(clean.where(F.col("fold") == fold))))
+    return parts
+
+
+def unseen_well_accuracy(spark: SparkSession, folder: str, folds: int = 5, **forest) -> DataFrame:
+    """Accuracy on each well, by a model that saw none of its readings."""
+    correct = F.when(F.count(PREDICTION) > 0, F.count_if(F.col(PREDICTION) == F.col(LABEL)))
+    wells = [held.groupBy("well_code", "fold").agg(F.count(F.lit(1)).alias("rows"), correct.alias("correct")).checkpoint(eager=True)
+             for held in _unseen_well_predictions(spark, folder, folds, **forest)]
     if not wells:
         return spark.createDataFrame([], "well_code string, fold int, rows bigint, correct bigint, accuracy double")
     return union_batches(wells).withColumn("accuracy", F.col("correct") / F.col("rows"))
 
 
+def detection_delay(spark: SparkSession, folder: str, folds: int = 5, **forest) -> DataFrame:
+    """How long after an event's first reading of a class that class is first predicted, on wells the model never saw.
+
+    An event is a run of one well's readings with at most a second between them. One row
+    for each event and label; a class that is never named has no delay.
+    """
+    moment = ["well_code", "measured_at", LABEL]
+    every = read_table(spark, folder, TRAINING).select("well_code", "measured_at", F.lit(None).cast("int").alias(LABEL)).distinct()
+    named = [held.groupBy(*moment).agg(F.count(F.lit(1)).alias("n"), F.max(F.col(PREDICTION) == F.col(LABEL)).alias("named")).checkpoint(eager=True)
+             for held in _unseen_well_predictions(spark, folder, folds, **forest)]
+    moments = union_batches([every.withColumns({"n": F.lit(0).cast("bigint"), "named": F.lit(False)}), *named])
+    events = (with_run_start(moments, "well_code", "measured_at", name="event_start").where(F.col(LABEL).isNotNull())
+              .groupBy("well_code", "event_start", LABEL)
+              .agg(F.sum("n").alias("rows"), F.min("measured_at").alias("first_at"),
+                   F.min(F.when(F.col("named"), F.col("measured_at"))).alias("detected_at")))
+    delay = (utc_micros(F.col("detected_at")) - utc_micros(F.col("first_at"))) / 1e6
+    return events.withColumn("delay_s", delay)
+
+
 def retrain_with_live_labels(spark: SparkSession, folder: str, last: int = 50, **forest) -> DataFrame:
     """Compare the model with one that also learned from the labelled live log, and keep the better one.
 

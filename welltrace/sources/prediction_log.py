@@ -132,19 +132,19 @@ def log_file_report(files: DataFrame, extra_columns: Sequence[str] = ()) -> Data
 
 
 def parse_log(files: DataFrame, keep_null_prediction: bool = False,
-              extra_columns: Sequence[str] = ()) -> DataFrame:
+              extra_columns: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Typed log rows of every usable log file.
 
     Columns: path, line_no (file line, the header being line 1), batch_id,
-    timestamp_envio, sent_at, the five sensors, prediction, classe_real and
-    any ``extra_columns`` as text. Sensors are doubles (Infinity allowed);
+    timestamp_envio, sent_at, the five sensors, prediction, classe_real,
+    any ``extra_columns`` as text, and what ``keep`` names of the listing (modificationTime). Sensors are doubles (Infinity allowed);
     prediction and classe_real are truncated to integers; unreadable values
     are null. Rows without a prediction are dropped unless
     ``keep_null_prediction``.
     """
     laid_out = _with_layout(files, extra_columns).where("usable")
     lines = laid_out.select(
-        "path", BATCH_ID, "_header",
+        "path", BATCH_ID, *keep, "_header",
         F.posexplode("_lines").alias("_pos", "_line"))
     rows = lines.where((F.col("_pos") > 0) & _is_row(F.col("_line"), F.col("_header")))
     fields = F.split(F.col("_line"), ",", -1)
@@ -160,6 +160,7 @@ def parse_log(files: DataFrame, keep_null_prediction: bool = False,
         class_code(_field(fields, header, PREDICTION), trim=False).alias(PREDICTION),
         class_code(_field(fields, header, TRUE_CLASS), trim=False).alias(TRUE_CLASS),
         *(_field(fields, header, name).alias(name) for name in extra_columns),
+        *keep,
     )
     if not keep_null_prediction:
         parsed = parsed.where(F.col(PREDICTION).isNotNull())
