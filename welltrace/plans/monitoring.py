@@ -220,7 +220,8 @@ def log_batch_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
     A missing batch is lost when a report says that it scored rows, empty
     when its reports say that it scored none, else unknown. Ids are compared
-    within blocks of ``GAP_BLOCK``; only the blocks' ends are sorted as a whole.
+    within blocks of ``GAP_BLOCK``; only the blocks' ends are sorted as a whole. A
+    report belongs to the gap after the last logged batch before it.
     """
     block = F.floor(F.col(BATCH_ID) / GAP_BLOCK)
     ids = log_file_paths(log_listing(spark, folder)).select(BATCH_ID).distinct().withColumn("block", block)
@@ -231,17 +232,22 @@ def log_batch_gaps(spark: SparkSession, folder: str) -> DataFrame:
     gaps = within.unionByName(across).where("after > before + 1").select(
         (F.col("before") + 1).alias("first_batch_id"), (F.col("after") - 1).alias("last_batch_id"))
 
-    reports = (read_table(spark, folder, "scorer_progress").groupBy(BATCH_ID)
-               .agg(F.max("scored_rows").alias("scored")).withColumn("block", block))
-    in_blocks = gaps.withColumn("block", F.explode(F.sequence(
-        F.floor(F.col("first_batch_id") / GAP_BLOCK), F.floor(F.col("last_batch_id") / GAP_BLOCK))))
-    reported = in_blocks.join(reports, (in_blocks["block"] == reports["block"])
-                              & F.col(BATCH_ID).between(F.col("first_batch_id"), F.col("last_batch_id")), "left")
+    reports = read_table(spark, folder, "scorer_progress").groupBy(BATCH_ID).agg(F.max("scored_rows").alias("scored"))
+    logged = ids.select(BATCH_ID, F.col(BATCH_ID).alias("before"), F.lit(None).cast("bigint").alias("scored"))
+    known = (logged.unionByName(reports.select(BATCH_ID, F.lit(None).cast("bigint").alias("before"), F.col("scored").cast("bigint")))
+             .withColumn("block", block)
+             .withColumn("before", F.max("before").over(Window.partitionBy("block").orderBy(BATCH_ID))))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = known.groupBy("block").agg(F.max("before").alias("high")).select("block", F.max("high").over(earlier).alias("carried"))
+    reported = (known.where(F.col("scored").isNotNull()).join(carried, "block")
+                .withColumn("before", F.coalesce("before", "carried")).where(F.col("before") < F.col(BATCH_ID))
+                .groupBy((F.col("before") + 1).alias("first_batch_id"))
+                .agg(F.count_if(F.col("scored") > 0).alias("lost"), F.count_if(F.col("scored") == 0).alias("empty")))
     batches = F.col("last_batch_id") - F.col("first_batch_id") + 1
-    return (reported.groupBy("first_batch_id", "last_batch_id")
-            .agg(F.count_if(F.col("scored") > 0).alias("lost"), F.count_if(F.col("scored") == 0).alias("empty"))
-            .select("first_batch_id", "last_batch_id", batches.alias("batches"), "lost", "empty",
-                    (batches - F.col("lost") - F.col("empty")).alias("unknown")))
+    lost, empty = (F.coalesce(c, F.lit(0)) for c in ("lost", "empty"))
+    return gaps.join(reported, "first_batch_id", "left").select(
+        "first_batch_id", "last_batch_id", batches.alias("batches"), lost.alias("lost"), empty.alias("empty"),
+        (batches - lost - empty).alias("unknown"))
 
 
 def _store(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
