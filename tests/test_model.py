@@ -5,11 +5,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from welltrace.operators import model as classifier
 from welltrace.operators.model import (
     assemble_features,
     current_version,
     fit_classifier,
     load_model,
+    random_forest,
     save_model,
     scored_classes,
     standard_scaler,
@@ -53,6 +55,17 @@ def test_infinite_sensors_can_be_learned_from(spark):
     assert scored.where(F.col("prediction") != F.col("label")).count() == 0
 
 
+def test_histograms_of_all_cores_fit_an_executor(spark):
+    """Four tasks that run at once take half a gigabyte together."""
+    assert 4 * random_forest().getMaxMemoryInMB() <= 512
+
+
+def test_node_ids_are_kept_for_few_rows_only(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "NODE_ID_ROWS", 200)
+    few, many = (fit_classifier(_separable(spark, n), label="label", num_trees=1, max_depth=1) for n in (200, 201))
+    assert few.stages[-1].getCacheNodeIds() and not many.stages[-1].getCacheNodeIds()
+
+
 def test_null_feature_fails_assembly(spark):
     df = _separable(spark).withColumn("p_tpt", F.when(F.col("line_no") == 0, None).otherwise(F.col("p_tpt")))
     with pytest.raises(Exception):

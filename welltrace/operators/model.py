@@ -27,6 +27,9 @@ from welltrace.session import delete_own, first_line, path_exists, replace_file
 #: The file that names the folder of the current model.
 _CURRENT = "current"
 
+#: Up to so many training rows the fit keeps each row's node in every tree, as much memory again for each of three copies.
+NODE_ID_ROWS = 2_000_000
+
 # Forest settings of the production model.
 FOREST_DEFAULTS = {
     "num_trees": 120,
@@ -71,14 +74,14 @@ def random_forest(label: str = LABEL, features: str = "features", num_trees: int
                   max_depth: int = 12, seed: int = 42, max_bins: int = 32,
                   impurity: str = "gini", subsampling_rate: float = 1.0,
                   feature_subset: str = "auto", checkpoint_interval: int = 10,
-                  max_memory_mb: int = 1024, cache_node_ids: bool = True) -> RandomForestClassifier:
+                  max_memory_mb: int = 128, cache_node_ids: bool = True) -> RandomForestClassifier:
     """Multiclass forest. Labels must be integers in [0, 100).
 
-    ``max_memory_mb`` (histogram memory per level pass) and ``cache_node_ids``
-    change speed only, never the fitted trees: a larger budget splits more
-    nodes per pass over the data, and cached node ids (checkpointed every
+    ``max_memory_mb`` is the memory for histograms that every running task may
+    take, so an executor needs it once per core. A larger forest level is
+    fitted in several passes over the data. Cached node ids (checkpointed every
     ``checkpoint_interval`` levels) save re-routing every row down each
-    tree at every level.
+    tree at every level, but take memory for every row and tree.
     """
     return RandomForestClassifier(
         labelCol=label, featuresCol=features, predictionCol=PREDICTION,
@@ -107,7 +110,8 @@ def fit_classifier(train: DataFrame, features: Sequence[str] = SENSORS, label: s
     not shuffled. An infinite sensor value has no place in the scaling; it counts as the
     most extreme finite value of its sensor, which puts it on the same side of every split.
     """
-    params = {**FOREST_DEFAULTS, **forest}
+    rows = train.count()
+    params = {**FOREST_DEFAULTS, "cache_node_ids": rows <= NODE_ID_ROWS, **forest}
     stages = [assemble_features(features), standard_scaler(), random_forest(label, **params)]
     data = spread(train.select(*features, label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
