@@ -60,6 +60,16 @@ def test_histograms_of_all_cores_fit_an_executor(spark):
     assert 4 * random_forest().getMaxMemoryInMB() <= 512
 
 
+@pytest.mark.parametrize("given", [1, 60])
+def test_partitions_of_a_fit_follow_the_rows(spark, monkeypatch, given):
+    seen, finite = [], classifier._finite
+    monkeypatch.setattr(classifier, "ROWS_A_TASK", 300 // (spark.sparkContext.defaultParallelism + 2))
+    monkeypatch.setattr(classifier, "_finite", lambda df, features: seen.append(df.rdd.glom().map(len).collect()) or finite(df, features))
+    fit_classifier(_separable(spark).repartition(given), label="label", num_trees=1, max_depth=1)
+    assert sum(seen[0]) == 300 and len(seen[0]) < 60
+    assert len(seen[0]) > spark.sparkContext.defaultParallelism
+
+
 def test_node_ids_are_kept_for_few_rows_only(spark, monkeypatch):
     monkeypatch.setattr(classifier, "NODE_ID_ROWS", 200)
     few, many = (fit_classifier(_separable(spark, n), label="label", num_trees=1, max_depth=1) for n in (200, 201))

@@ -9,6 +9,7 @@ gets one whole model, the old or the new.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Sequence
@@ -21,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltrace.columns import LABEL, PREDICTION, SENSORS
-from welltrace.operators.prepare import spread
 from welltrace.session import delete_own, first_line, path_exists, replace_file
 
 #: The file that names the folder of the current model.
 _CURRENT = "current"
 
+#: Most training rows in a partition. A fit keeps over half a kilobyte for each row, mostly its share in every tree.
+ROWS_A_TASK = 250_000
+
 #: Up to so many training rows the fit keeps each row's node in every tree, as much memory again for each of three copies.
 NODE_ID_ROWS = 2_000_000
 
@@ -103,17 +106,18 @@ def fit_classifier(train: DataFrame, features: Sequence[str] = SENSORS, label: s
                    **forest) -> PipelineModel:
     """Fit assembly, scaling and the forest on ``train`` only.
 
-    The input is spread over at least one partition per core of the
-    session (round-robin, so no class, well or group of copies lands in
-    one task), persisted for the fit (the scaler pass and every tree level read
-    it again) and released afterwards. Inputs already split further are
-    not shuffled. An infinite sensor value has no place in the scaling; it counts as the
+    The input is dealt round-robin, so no class, well or group of copies lands in
+    one task, to one partition per core of the session, or more where
+    these would exceed ``ROWS_A_TASK``; each partition adds a set of histograms to
+    merge. It is persisted for the fit (the scaler pass and every tree level read
+    it again) and released afterwards. An infinite sensor value has no place in the scaling; it counts as the
     most extreme finite value of its sensor, which puts it on the same side of every split.
     """
     rows = train.count()
     params = {**FOREST_DEFAULTS, "cache_node_ids": rows <= NODE_ID_ROWS, **forest}
     stages = [assemble_features(features), standard_scaler(), random_forest(label, **params)]
-    data = spread(train.select(*features, label)).persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_A_TASK))
+    data = train.select(*features, label).repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=stages).fit(_finite(data, features))
     finally:
