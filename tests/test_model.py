@@ -76,6 +76,21 @@ def test_node_ids_are_kept_for_few_rows_only(spark, monkeypatch):
     assert few.stages[-1].getCacheNodeIds() and not many.stages[-1].getCacheNodeIds()
 
 
+def test_few_trees_grow_at_once_on_many_rows(spark, monkeypatch, scratch):
+    """The parts make one forest, which can be saved, and no two of its trees are the same draw."""
+    grown = []
+    monkeypatch.setattr(classifier, "WHOLE_FOREST_ROWS", 299)
+    monkeypatch.setattr(classifier, "TREES_AT_ONCE", 3)
+    monkeypatch.setattr(classifier.RandomForestClassifier, "fit", lambda self, df, fit=classifier.RandomForestClassifier.fit: grown.append(self.getNumTrees()) or fit(self, df))
+    df = _separable(spark)
+    model = fit_classifier(df, label="label", num_trees=7, max_depth=4)
+    assert grown == [3, 2, 2]
+    save_model(model, f"{scratch}/parts")
+    for whole in (model, load_model(spark, f"{scratch}/parts")):
+        assert whole.stages[-1].getNumTrees == 7 and len({t.toDebugString.split("\n", 1)[1] for t in whole.stages[-1].trees}) == 7
+        assert scored_classes(whole, df).where(F.col("prediction") != F.col("label")).count() == 0
+
+
 def test_null_feature_fails_assembly(spark):
     df = _separable(spark).withColumn("p_tpt", F.when(F.col("line_no") == 0, None).otherwise(F.col("p_tpt")))
     with pytest.raises(Exception):
