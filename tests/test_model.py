@@ -76,6 +76,11 @@ def test_node_ids_are_kept_for_few_rows_only(spark, monkeypatch):
     assert few.stages[-1].getCacheNodeIds() and not many.stages[-1].getCacheNodeIds()
 
 
+def test_rows_with_node_ids_fit_an_executor():
+    """A row takes about 120 bytes, and for every tree 4 for its draws and 4 for each of three copies of its node."""
+    assert classifier.NODE_ID_ROWS * (120 + 4 * (16 + 4 * classifier.TREES_AT_ONCE)) <= 2**30
+
+
 def test_few_trees_grow_at_once_on_many_rows(spark, monkeypatch, scratch):
     """The parts make one forest, which can be saved, and no two of its trees are the same draw."""
     grown = []
